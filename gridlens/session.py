@@ -15,8 +15,8 @@ UTC = "UTC"
 MARKET_ZONE = "Europe/Berlin"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "gridlens") -> SparkSession:
-    """A session configured the way the library expects (UTC, AQE, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "gridlens", conf: dict | None = None) -> SparkSession:
+    """A session configured the way the library expects (UTC, AQE, no UI); ``conf`` adds settings."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -46,11 +48,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage.  Only when it is unset
     (local runs and tests) a fresh folder is created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     local = tempfile.mkdtemp(prefix="gridlens-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
