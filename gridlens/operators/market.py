@@ -229,8 +229,9 @@ def market_context(da: DataFrame, load: DataFrame, gen: DataFrame, flows: DataFr
     summed per source time and averaged per slot before the left joins.
     """
     load_slots = bucket_means(load_per_source_time(load), "area_display_name", ["load_mw"], SLOT_SECONDS)
+    used = gen.where(F.col("production_type").isin(SOLAR + WIND + STORAGE))
     gen_slots = bucket_means(
-        generation_per_source_time(gen), "area_display_name", ["solar_mw", "wind_mw", "storage_net_mw"], SLOT_SECONDS
+        generation_per_source_time(used), "area_display_name", ["solar_mw", "wind_mw", "storage_net_mw"], SLOT_SECONDS
     )
     flow_ts = flows_per_source_time(flows).select(
         F.col("area").alias("area_display_name"), "ts", (F.col("export_mw") - F.col("import_mw")).alias("net_export_mw")
@@ -282,7 +283,8 @@ def negative_drivers(context: DataFrame) -> DataFrame:
 def load_at_negative_prices(da: DataFrame, load: DataFrame, gen: DataFrame) -> DataFrame:
     """Per area: MWh consumed in negative slots and mean residual load there."""
     load_slots = load.groupBy("area_display_name", slot("ts").alias("ts")).agg(F.avg("load_mw").alias("load_mw"))
-    gen_slots = bucket_means(generation_per_source_time(gen), "area_display_name", ["solar_mw", "wind_mw"], SLOT_SECONDS)
+    renewables = gen.where(F.col("production_type").isin(SOLAR + WIND))
+    gen_slots = bucket_means(generation_per_source_time(renewables), "area_display_name", ["solar_mw", "wind_mw"], SLOT_SECONDS)
     keys = ["area_display_name", "ts"]
     j = da.join(load_slots, keys, "left").join(gen_slots, keys, "left")
     neg = _neg()
@@ -297,7 +299,8 @@ def residual_load(load: DataFrame, gen: DataFrame, flows: DataFrame, seconds: in
     """Per area and bucket: load, solar, wind, trade and the three residual-load forms."""
     keys = ["area_display_name", "ts"]
     load_b = bucket_means(load_per_source_time(load), "area_display_name", ["load_mw"], seconds)
-    gen_b = bucket_means(generation_per_source_time(gen), "area_display_name", ["solar_mw", "wind_mw"], seconds)
+    renewables = gen.where(F.col("production_type").isin(SOLAR + WIND))
+    gen_b = bucket_means(generation_per_source_time(renewables), "area_display_name", ["solar_mw", "wind_mw"], seconds)
     flow_b = bucket_means(
         flows_per_source_time(flows).withColumnRenamed("area", "area_display_name"), "area_display_name", ["export_mw", "import_mw"], seconds
     )

@@ -18,7 +18,7 @@ def _active(f: Feeds, now: datetime) -> DataFrame:
 
 
 def _assets(f: Feeds, now: datetime) -> DataFrame:
-    return av.asset_reference(_active(f, now), f.current("unit_generation"), av.asset_locations(f.raw("plants")))
+    return av.asset_reference(_active(f, now), f.current("unit_generation", ["installed_mw"]), av.asset_locations(f.raw("plants")))
 
 
 def _hourly(f: Feeds, now: datetime) -> DataFrame:

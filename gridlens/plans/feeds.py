@@ -28,22 +28,32 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def current(self, name: str) -> DataFrame:
+    def current(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Newest revision per natural key; ``columns`` projects before the de-duplication.
+
+        Projecting first keeps the Parquet scan pruned to the key, the
+        update time and the columns a job uses (ties between different rows
+        are broken by those columns only; the tables leave such ties open).
+        """
         feed = FEEDS[name]
-        return dedupe(self.raw(name), feed.keys, feed.order)
+        df = self.raw(name)
+        if columns is not None:
+            keep = list(dict.fromkeys([*feed.keys, feed.order, *columns]))
+            df = df.select(*keep)
+        return dedupe(df, feed.keys, feed.order)
 
     # Frequently used current views -------------------------------------------------
     @cached_property
     def prices(self) -> DataFrame:
-        return self.current("price_rows")
+        return self.current("price_rows", ["area_type_code", "map_code", "price"])
 
     @cached_property
     def generation_bzn(self) -> DataFrame:
-        return self.current("generation_rows").where(F.col("area_type_code") == "BZN")
+        return self.current("generation_rows", ["map_code", "generation_mw", "consumption_mw"]).where(F.col("area_type_code") == "BZN")
 
     @cached_property
     def load_bzn(self) -> DataFrame:
-        return self.current("load_rows").where(F.col("area_type_code") == "BZN")
+        return self.current("load_rows", ["map_code", "load_mw"]).where(F.col("area_type_code") == "BZN")
 
     @property
     def load_actual_bzn(self) -> DataFrame:
@@ -55,15 +65,15 @@ class Feeds:
 
     @cached_property
     def res_forecast_bzn(self) -> DataFrame:
-        return self.current("res_forecast_rows").where(F.col("area_type_code") == "BZN")
+        return self.current("res_forecast_rows", ["map_code", "day_ahead_mw", "intraday_mw", "current_mw"]).where(F.col("area_type_code") == "BZN")
 
     @cached_property
     def flows(self) -> DataFrame:
-        return self.current("flow_rows")
+        return self.current("flow_rows", ["out_map_code", "in_map_code", "flow_mw"])
 
     @cached_property
     def capacities(self) -> DataFrame:
-        return self.current("capacity_rows")
+        return self.current("capacity_rows", ["out_map_code", "in_map_code", "capacity_mw"])
 
     @cached_property
     def outages(self) -> DataFrame:

@@ -14,12 +14,12 @@ UTC = timezone.utc
 
 def melt_series(spark: SparkSession, root: str) -> DataFrame:
     """Wind and solar forecasts, one row per horizon with a value."""
-    res = Feeds(spark, root).current("res_forecast_rows")
+    res = Feeds(spark, root).current("res_forecast_rows", list(reshape.HORIZONS))
     return reshape.melt_series(res, ["area_display_name", "area_type_code", "production_type", "ts"], reshape.HORIZONS)
 
 
 def net_generation(spark: SparkSession, root: str) -> DataFrame:
-    return reshape.net_generation(Feeds(spark, root).current("generation_rows"))
+    return reshape.net_generation(Feeds(spark, root).current("generation_rows", ["generation_mw", "consumption_mw"]))
 
 
 def delivery_intervals(spark: SparkSession, root: str) -> DataFrame:
