@@ -23,7 +23,7 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
