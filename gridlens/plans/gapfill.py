@@ -98,3 +98,20 @@ def align_asof(
     """Actual bidding-zone load on a 15-minute grid, carried forward at most three rows."""
     src = Feeds(spark, root).load_actual_bzn.where(F.col("load_mw").isNotNull())
     return gapfill.align_asof(src, ["map_code"], ["load_mw"], lo, hi)
+
+
+def _donor(spark: SparkSession, root: str, refine: bool) -> DataFrame:
+    from gridlens.operators.donor import DonorOptions, fill_donor
+
+    src = _source(Feeds(spark, root), GENERATION_MW)
+    return fill_donor(src, GENERATION_MW, "generation_mw", DonorOptions(refine=refine))
+
+
+def fill_donor_match(spark: SparkSession, root: str) -> DataFrame:
+    """Short generation gaps filled with the best-scoring observed segment of the same series within 28 days."""
+    return _donor(spark, root, refine=False)
+
+
+def fill_donor_refined(spark: SparkSession, root: str) -> DataFrame:
+    """Donor fill with trend correction, scale matching and edge blending (the default fill method)."""
+    return _donor(spark, root, refine=True)
