@@ -97,3 +97,24 @@ def fill_quality_report(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("value_column", F.lit("generation_mw"))
     report = per_column.join(holdout, "value_column", "left")
     return report.select(F.lit(gapfill_plans.RUN_ID).alias("run_id"), F.lit("linear").alias("method"), "*")
+
+
+def _donor_filled(spark: SparkSession, root: str) -> DataFrame:
+    from gridlens.operators.donor import DonorOptions, fill_donor
+
+    src = Feeds(spark, root).generation_bzn.select("ts", "map_code", "production_type", "generation_mw")
+    return fill_donor(src, gapfill_plans.GENERATION_MW, "generation_mw", DonorOptions())
+
+
+def fill_detectability(spark: SparkSession, root: str) -> DataFrame:
+    """Detectability of every segment filled by the default donor-refined method."""
+    from gridlens.operators.detectability import detectability
+
+    return detectability(_donor_filled(spark, root), ["map_code", "production_type"], "ts", "generation_mw")
+
+
+def refine_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Donor-refined fills adjusted until their detectability reaches 0.3 or stops improving."""
+    from gridlens.operators.detectability import refine_fills as refine
+
+    return refine(_donor_filled(spark, root), ["map_code", "production_type"], "ts", "generation_mw")
