@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -50,3 +51,94 @@ def pack_horizon(df: DataFrame, key: str, now: datetime, slots: int = 192, value
     values = F.transform(F.col("_pts"), lambda p: p["v"])
     pad = F.array_repeat(F.lit(None).cast("double"), F.lit(slots) - F.size("_pts"))
     return grouped.select(key, "vintage_start", "points", F.concat(values, pad).alias("values"))
+
+
+# Umlauts and sharp s spelled out in column names.
+UMLAUTS = {"ä": "ae", "ö": "oe", "ü": "ue", "Ä": "ae", "Ö": "oe", "Ü": "ue", "ß": "ss"}
+
+
+def normalise_name(name: str) -> str:
+    """Lower case, umlauts spelled out, every other non-alphanumeric character as ``_``."""
+    out = "".join(UMLAUTS.get(ch, ch) for ch in name).lower()
+    return re.sub(r"[^a-z0-9]", "_", out)
+
+
+def conform(df: DataFrame, schema: dict[str, str], mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename a raw feed's columns to normalised names and type them; absent columns become NULL.
+
+    ``mapping`` renames source columns explicitly (before normalising);
+    ``schema`` maps target names to Spark types, applied with ``try_cast``
+    so unparseable values become NULL instead of failing the job.
+    """
+    mapping = mapping or {}
+    renamed = {normalise_name(mapping.get(c, c)): c for c in df.columns}
+    cols = []
+    for name, dtype in schema.items():
+        if name in renamed:
+            cols.append(F.col(f"`{renamed[name]}`").try_cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(*cols)
+
+
+def explode_series_payload(df: DataFrame, ids: Sequence[str], time: str, variables: dict[str, str]) -> DataFrame:
+    """Parallel ``time[]`` and ``variable[]`` arrays to long rows ``(ids, time, variable, value, unit)``.
+
+    ``variables`` maps each array column to its unit.  A ``time`` array of
+    epoch milliseconds (long) is converted to timestamps.
+    """
+    zipped = F.arrays_zip(F.col(time).alias("t"), *[F.col(v).alias(v) for v in variables])
+    rows = df.select(*ids, F.inline(zipped))
+    epoch_ms = dict(rows.dtypes)["t"] in ("bigint", "int")
+    ts = F.timestamp_millis(F.col("t").cast("long")) if epoch_ms else F.col("t").cast("timestamp")
+    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"), F.lit(u).alias("unit")) for v, u in variables.items()])
+    return rows.select(*ids, ts.alias("time"), F.inline(pairs))
+
+
+def explode_pairs(df: DataFrame, ids: Sequence[str], pairs_col: str, variable: str, unit: str) -> DataFrame:
+    """``[[epoch_ms, value], ...]`` payloads to long rows ``(ids, time, variable, value, unit)``."""
+    rows = df.select(*ids, F.explode(pairs_col).alias("_p"))
+    return rows.select(
+        *ids,
+        F.timestamp_millis(F.element_at("_p", 1).cast("long")).alias("time"),
+        F.lit(variable).alias("variable"),
+        F.element_at("_p", 2).cast("double").alias("value"),
+        F.lit(unit).alias("unit"),
+    )
+
+
+def melt_periods(df: DataFrame, ids: Sequence[str], label: str = "year", value: str = "value") -> DataFrame:
+    """Year columns (names of four digits) to rows ``(ids, year, value)``, dropping NULLs."""
+    years = [c for c in df.columns if c.strip().isdigit() and len(c.strip()) == 4]
+    pairs = F.array(*[F.struct(F.lit(int(c.strip())).alias(label), F.col(f"`{c}`").cast("double").alias(value)) for c in years])
+    return df.select(*ids, F.inline(pairs)).where(F.col(value).isNotNull())
+
+
+def melt_measures(df: DataFrame, period_cols: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
+    """Per record: numeric fields become measures, other non-empty fields a ``k=v; ...`` dimension.
+
+    The period is the first of ``period_cols`` that parses as a date.
+    ``reserved`` columns are kept as they are.
+    """
+    numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float", "integer", "long", "decimal") and f.name not in reserved]
+    others = [c for c in df.columns if c not in numeric and c not in reserved and c not in period_cols]
+    dims = F.array_join(
+        F.filter(
+            F.array(*[F.when(F.trim(F.col(c).cast("string")) != "", F.concat(F.lit(f"{c}="), F.col(c).cast("string"))) for c in others]),
+            lambda x: x.isNotNull(),
+        ),
+        "; ",
+    ) if others else F.lit("")
+    period = F.coalesce(*[F.try_to_timestamp(F.col(c).cast("string")) for c in period_cols]) if period_cols else F.lit(None).cast("timestamp")
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numeric])
+    return df.select(*reserved, period.alias("period"), dims.alias("dimension"), F.inline(pairs)).where(F.col("value").isNotNull())
+
+
+def splice(archive: DataFrame, fresh: DataFrame, keys: Sequence[str], time: str, value: str, cutoff, ready: bool) -> DataFrame:
+    """Combine an archived and a fresh feed: the fresh value wins everywhere when ``ready`` (or no archive value
+    exists), otherwise only from ``cutoff`` on."""
+    a = archive.select(*keys, time, F.col(value).alias("_a"))
+    f = fresh.select(*keys, time, F.col(value).alias("_f"))
+    j = a.join(f, [*keys, time], "full_outer")
+    use_fresh = F.lit(ready) | F.col("_a").isNull() | (F.col(time) >= F.lit(cutoff))
+    return j.select(*keys, time, F.when(use_fresh & F.col("_f").isNotNull(), F.col("_f")).otherwise(F.col("_a")).alias(value))
