@@ -124,9 +124,10 @@ def hourly_availability(assets: DataFrame, active: DataFrame, now: datetime, hou
     agg = per_layer.groupBy("asset_code", "_k", "layer").agg(
         F.count(F.lit(1)).alias("active_outage_count"),
         F.min("available_mw").alias("_min_avail"),
-        F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("_reasons"),
     )
-    j = spine.join(agg, ["asset_code", "_k", "layer"], "left")
+    # Reasons list every overlapping period of the asset and hour, whatever its layer.
+    reasons = periods.groupBy("asset_code", "_k").agg(F.array_join(F.array_sort(F.collect_set("reason")), "; ").alias("_reasons"))
+    j = spine.join(agg, ["asset_code", "_k", "layer"], "left").join(reasons, ["asset_code", "_k"], "left")
     installed = F.col("installed_mw")
     available = F.coalesce(F.col("_min_avail"), installed)
     out = j.select(
