@@ -142,3 +142,32 @@ def splice(archive: DataFrame, fresh: DataFrame, keys: Sequence[str], time: str,
     j = a.join(f, [*keys, time], "full_outer")
     use_fresh = F.lit(ready) | F.col("_a").isNull() | (F.col(time) >= F.lit(cutoff))
     return j.select(*keys, time, F.when(use_fresh & F.col("_f").isNotNull(), F.col("_f")).otherwise(F.col("_a")).alias(value))
+
+
+def melt_profiles(lines: DataFrame, origin_local, step_minutes: int = 15, sep: str = ";", zone: str = "Europe/Berlin") -> DataFrame:
+    """Text lines ``site;v0;v1;...`` to ``(site, ts, value)`` with ``ts = origin + N * step`` (local wall time to UTC).
+
+    Reading the profiles as text and splitting each line avoids a plan with
+    tens of thousands of columns; ``posexplode`` yields the slot index.
+    """
+    from gridlens.functions.timecols import wall_to_utc
+
+    parts = lines.select(F.split("value", sep).alias("_f"))
+    rows = parts.select(F.element_at("_f", 1).alias("site"), F.posexplode(F.slice("_f", 2, 1_000_000)).alias("_n", "_v"))
+    wall = F.lit(origin_local).cast("timestamp") + F.make_dt_interval(mins=F.col("_n") * step_minutes)
+    return rows.select("site", wall_to_utc(wall, zone).alias("ts"), F.col("_v").try_cast("double").alias("value"))
+
+
+def split_capacity_factors(df: DataFrame, time: str = "time", solar: bool = False) -> DataFrame:
+    """``XX_ON``/``XX_OFF`` columns to (time, country, technology, value); with ``solar`` each country column is solar."""
+    pairs = []
+    for c in df.columns:
+        if c == time:
+            continue
+        m = re.match(r"^([A-Z]{2})_(ON|OFF)$", c)
+        if m:
+            tech = "wind_onshore" if m.group(2) == "ON" else "wind_offshore"
+            pairs.append(F.struct(F.lit(m.group(1)).alias("country"), F.lit(tech).alias("technology"), F.col(c).cast("double").alias("value")))
+        elif solar and re.match(r"^[A-Z]{2}$", c):
+            pairs.append(F.struct(F.lit(c).alias("country"), F.lit("solar").alias("technology"), F.col(c).cast("double").alias("value")))
+    return df.select(time, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
