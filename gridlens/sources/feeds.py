@@ -8,6 +8,7 @@ scans prune, and turn NaN into NULL once, on read.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,3 +64,51 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name == "outage_rows":
         df = df.withColumn("version", F.col("version").cast("int"))
     return df
+
+
+# Package headers whose canonical name does not follow from the snake-case rule.
+PACKAGE_NAMES = {
+    "DateTime(UTC)": "ts",
+    "DateTime": "ts",
+    "UpdateTime(UTC)": "update_time",
+    "UpdateTime": "update_time",
+    "Price[Currency/MWh]": "price",
+    "TotalLoad[MW]": "load_mw",
+    "ActualGenerationOutput[MW]": "generation_mw",
+    "ActualConsumption[MW]": "consumption_mw",
+    "Flow[MW]": "flow_mw",
+    "FlowValue[MW]": "flow_mw",
+    "Capacity[MW]": "capacity_mw",
+    "ForecastTransferCapacity[MW]": "capacity_mw",
+    "OutAreaDisplayName": "out_area_name",
+    "InAreaDisplayName": "in_area_name",
+    "GenerationUnitCode": "unit_code",
+    "GenerationUnitName": "unit_name",
+    "GenerationUnitInstalledCapacity[MW]": "installed_mw",
+}
+
+
+def package_column(source: str) -> str:
+    """Canonical column name of a package header: explicit names first, else CamelCase to snake_case without units."""
+    if source in PACKAGE_NAMES:
+        return PACKAGE_NAMES[source]
+    base = re.sub(r"\[.*?\]|\(.*?\)", "", source).strip()
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", base).lower()
+
+
+def read_packages(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Typed read of tab-separated package files: headers renamed to canonical names, values cast to ``schema``.
+
+    All fields are read as text first (no inference), then cast with
+    ``try_cast`` so a malformed value becomes NULL instead of failing the load;
+    NaN becomes NULL.  Columns of ``schema`` absent from the files are NULL.
+    """
+    raw = spark.read.option("sep", "\t").option("header", True).option("inferSchema", False).csv(path)
+    renamed = {package_column(c): c for c in raw.columns}
+    cols = []
+    for field in schema.fields:
+        if field.name in renamed:
+            cols.append(F.col(f"`{renamed[field.name]}`").try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return nan_to_null(raw.select(*cols))
