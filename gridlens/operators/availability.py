@@ -61,11 +61,11 @@ def asset_reference(active: DataFrame, units: DataFrame, locations: DataFrame) -
     before aggregating, so the unit table is scanned once and reduced early.
     """
     assets = active.groupBy("asset_code").agg(
-        F.first("asset_name").alias("asset_name"),
-        F.first("asset_type").alias("asset_type"),
-        F.first("production_type").alias("production_type"),
-        F.first("area_display_name").alias("area_display_name"),
-        F.first("map_code").alias("map_code"),
+        F.min("asset_name").alias("asset_name"),
+        F.min("asset_type").alias("asset_type"),
+        F.min("production_type").alias("production_type"),
+        F.min("area_display_name").alias("area_display_name"),
+        F.min("map_code").alias("map_code"),
     )
     unit_rows = units.where(F.col("installed_mw").isNotNull()).join(
         assets.select(F.col("asset_code").alias("unit_code")), "unit_code", "left_semi"

@@ -41,6 +41,8 @@ def _norm(v, digits):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0:
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
