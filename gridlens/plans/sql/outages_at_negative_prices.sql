@@ -6,6 +6,6 @@ neg AS (SELECT area_display_name, ts FROM p WHERE price < 0),
 m AS (SELECT o.* FROM o WHERE EXISTS (SELECT 1 FROM neg WHERE neg.area_display_name = o.area_display_name AND o.start_series <= neg.ts AND neg.ts < o.end_series)),
 a AS (
   SELECT area_display_name, production_type, coalesce(reason_text, reason, 'Unknown') AS reason, count(DISTINCT instance_code) AS affected_assets,
-         round(avg(available_mw), 1) AS avg_available_mw, min(start_outage) AS first_outage_start, max(end_outage) AS last_outage_end
+         CAST(round(CAST(avg(available_mw) AS DECIMAL(38, 10)), 1) AS DOUBLE) AS avg_available_mw, min(start_outage) AS first_outage_start, max(end_outage) AS last_outage_end
   FROM m GROUP BY 1, 2, 3)
 SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY area_display_name ORDER BY affected_assets DESC, avg_available_mw DESC NULLS LAST, production_type, reason) <= 25
