@@ -167,9 +167,15 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, encoding: str
     return recs.select("table", F.from_xml("xml", schema).alias("record")).select("table", "record.*")
 
 
-def read_json_records(spark: SparkSession, path: str, envelope: str | None = None, schema: str | StructType | None = None) -> DataFrame:
-    """Unwrap ``data``/``items``/``value`` (or a named root) envelopes into rows; empty strings become NULL; names lower-case."""
-    raw = spark.read.option("multiLine", True).json(path) if schema is None else spark.read.option("multiLine", True).schema(schema).json(path)
+def read_json_records(
+    spark: SparkSession, path: str, envelope: str | None = None, schema: str | StructType | None = None, multiline: bool = True
+) -> DataFrame:
+    """Unwrap ``data``/``items``/``value`` (or a named root) envelopes into rows; empty strings become NULL; names lower-case.
+
+    ``multiline`` reads one JSON document per file; without it every line is a document.
+    """
+    reader = spark.read.option("multiLine", multiline)
+    raw = reader.json(path) if schema is None else reader.schema(schema).json(path)
     roots = [envelope] if envelope else [c for c in ("data", "items", "value") if c in raw.columns]
     if roots:
         rows = raw.select(F.explode(F.col(roots[0])).alias("r")).select("r.*")
