@@ -144,17 +144,20 @@ def splice(archive: DataFrame, fresh: DataFrame, keys: Sequence[str], time: str,
     return j.select(*keys, time, F.when(use_fresh & F.col("_f").isNotNull(), F.col("_f")).otherwise(F.col("_a")).alias(value))
 
 
-def melt_profiles(lines: DataFrame, origin_local, step_minutes: int = 15, sep: str = ";", zone: str = "Europe/Berlin") -> DataFrame:
+def melt_profiles(lines: DataFrame, origin_local=None, step_minutes: int = 15, sep: str = ";", zone: str = "Europe/Berlin", origin_col: str | None = None) -> DataFrame:
     """Text lines ``site;v0;v1;...`` to ``(site, ts, value)`` with ``ts = origin + N * step`` (local wall time to UTC).
 
-    Reading the profiles as text and splitting each line avoids a plan with
-    tens of thousands of columns; ``posexplode`` yields the slot index.
+    The origin is one local wall time for all lines, or a per-line column
+    ``origin_col``.  Reading the profiles as text and splitting each line
+    avoids a plan with tens of thousands of columns; ``posexplode`` yields
+    the slot index.
     """
     from gridlens.functions.timecols import wall_to_utc
 
-    parts = lines.select(F.split("value", sep).alias("_f"))
-    rows = parts.select(F.element_at("_f", 1).alias("site"), F.posexplode(F.slice("_f", 2, 1_000_000)).alias("_n", "_v"))
-    wall = F.lit(origin_local).cast("timestamp") + F.make_dt_interval(mins=F.col("_n") * step_minutes)
+    origin = F.col(origin_col).cast("timestamp") if origin_col else F.lit(origin_local).cast("timestamp")
+    parts = lines.select(origin.alias("_o"), F.split("value", sep).alias("_f"))
+    rows = parts.select("_o", F.element_at("_f", 1).alias("site"), F.posexplode(F.slice("_f", 2, 1_000_000)).alias("_n", "_v"))
+    wall = F.col("_o") + F.make_dt_interval(mins=F.col("_n") * step_minutes)
     return rows.select("site", wall_to_utc(wall, zone).alias("ts"), F.col("_v").try_cast("double").alias("value"))
 
 

@@ -30,3 +30,9 @@ def delivery_intervals(spark: SparkSession, root: str) -> DataFrame:
 def pack_horizon(spark: SparkSession, root: str, now: datetime = datetime(2025, 12, 6, tzinfo=UTC)) -> DataFrame:
     """The next 192 day-ahead load forecast points per area as one array-valued vintage."""
     return reshape.pack_horizon(Feeds(spark, root).load_day_ahead_bzn, "map_code", now)
+
+
+def melt_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Wind and solar forecast records as (period, dimension, measure, value): numeric fields become measures."""
+    res = Feeds(spark, root).current("res_forecast_rows")
+    return reshape.melt_measures(res, ["ts", "update_time"])
