@@ -95,3 +95,69 @@ def gas_flows(flows: DataFrame, step_seconds: int = 3600, keys: Sequence[str] =
     """Entry rate per point, direction and operator: the bucket's summed value divided by the bucket's hours."""
     hours = step_seconds / 3600.0
     return flows.groupBy(*keys, floor_time("ts", step_seconds).alias("ts")).agg((F.sum("value") / F.lit(hours)).alias("rate"))
+
+
+def storage_inventory(df: DataFrame, day_cols: Sequence[str], code_cols: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Gas storage rows: day and code from the first field present, parsed measures, undated rows dropped."""
+    day = F.coalesce(*[F.to_date(F.col(c).cast("string")) for c in day_cols])
+    code = F.coalesce(*[F.when(F.trim(F.col(c).cast("string")) != "", F.trim(F.col(c).cast("string"))) for c in code_cols])
+    out = df.select(day.alias("day"), code.alias("code"), *[parse_number(F.col(m).cast("string")).alias(m) for m in measures])
+    return out.where(F.col("day").isNotNull())
+
+
+def power_features(elements: DataFrame, bbox: tuple[float, float, float, float], tags: Sequence[str], promote: Sequence[str] = ("power", "name", "voltage", "operator")) -> DataFrame:
+    """Map elements inside ``(min_lon, min_lat, max_lon, max_lat)`` whose ``power`` tag is one of ``tags``.
+
+    Elements are rows ``(id, type, lat, lon, center struct<lat, lon>, tags map<string, string>)``; the position is
+    the node's own coordinates, else the element's centre; chosen tags become columns.
+    """
+    lat = F.coalesce(F.col("lat"), F.col("center.lat"))
+    lon = F.coalesce(F.col("lon"), F.col("center.lon"))
+    x0, y0, x1, y1 = bbox
+    inside = (lon >= x0) & (lon <= x1) & (lat >= y0) & (lat <= y1)
+    chosen = F.element_at(F.col("tags"), F.lit("power")).isin(*tags)
+    return elements.where(inside & chosen).select("id", "type", lat.alias("lat"), lon.alias("lon"), *[F.element_at(F.col("tags"), F.lit(t)).alias(t) for t in promote])
+
+
+def building_typology(
+    df: DataFrame, order_col: str, merged_cols: Sequence[str], variant_col: str = "variant_code",
+    period_col: str = "construction_period", sheet_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Fill merged sheet cells down, then up; decode renovation and heating codes from the variant code; derive the year range and an id.
+
+    Cells fill within each sheet named by ``sheet_cols`` (for example the source file), so every sheet is one
+    window partition.
+    The variant code's last two dot-separated parts are the renovation and heating codes; a period written
+    ``1949-1957`` (or ``...-1859`` / ``2016-...``) gives ``year_from`` and ``year_to``.
+    """
+    from pyspark.sql import Window
+
+    down = Window.partitionBy(*sheet_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    up = Window.partitionBy(*sheet_cols).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    out = df
+    for c in merged_cols:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(down)))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(up)))
+    parts = F.split(F.col(variant_col), r"\.")
+    years = F.regexp_extract_all(F.col(period_col).cast("string"), F.lit(r"(\d{4})"), 1)
+    return out.select(
+        "*",
+        F.element_at(parts, -2).alias("renovation_code"),
+        F.element_at(parts, -1).alias("heating_code"),
+        F.when(F.col(period_col).rlike(r"^\s*\.\.\."), F.lit(None)).otherwise(F.element_at(years, 1).cast("int")).alias("year_from"),
+        F.when(F.col(period_col).rlike(r"\.\.\.\s*$"), F.lit(None)).otherwise(F.element_at(years, -1).cast("int")).alias("year_to"),
+        F.concat_ws("_", *[F.col(c).cast("string") for c in merged_cols], F.col(variant_col)).alias("typology_id"),
+    )
+
+
+def parking_sessions(df: DataFrame, tickets: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Complete parking rows with ticket class, whole-minute duration and the site taken from the file name.
+
+    ``tickets`` maps ``ticket_type`` to ``ticket_class`` (a small dimension, broadcast by size); unknown tickets are
+    classed ``other``.
+    """
+    complete = df.where(F.col("entry_time").isNotNull() & F.col("exit_time").isNotNull() & (F.col("exit_time") >= F.col("entry_time")))
+    j = complete.join(tickets, "ticket_type", "left")
+    minutes = F.floor((F.unix_seconds("exit_time") - F.unix_seconds("entry_time")) / 60).cast("long")
+    site = F.regexp_extract(F.element_at(F.split(F.col(file_col), "/"), -1), r"^([A-Za-z0-9]+)", 1)
+    return j.select("*", F.coalesce(F.col("ticket_class"), F.lit("other")).alias("class"), minutes.alias("duration_min"), site.alias("site")).drop("ticket_class")

@@ -36,3 +36,40 @@ def test_gas_flow_rates(spark):
     rows = [("P1", "entry", "op", datetime(2026, 1, 1, 0, 0), 10.0), ("P1", "entry", "op", datetime(2026, 1, 1, 0, 30), 20.0)]
     df = spark.createDataFrame(rows, "point string, direction string, operator string, ts timestamp, value double")
     assert sheets.gas_flows(df, step_seconds=7200).first().rate == pytest.approx(15.0)
+
+
+def test_storage_inventory(spark):
+    rows = [(None, "2026-01-02", "S1", "1.234,5", "2"), ("2026-01-03", None, " ", "3", "-"), (None, None, "S3", "1", "1")]
+    df = spark.createDataFrame(rows, "gasDayStart string, gasDayStartedOn string, code string, gasInStorage string, injection string")
+    out = sorted(sheets.storage_inventory(df, ["gasDayStart", "gasDayStartedOn"], ["code"], ["gasInStorage", "injection"]).collect(), key=lambda r: r.day)
+    assert [(str(r.day), r.code, r.gasInStorage, r.injection) for r in out] == [("2026-01-02", "S1", 1234.5, 2.0), ("2026-01-03", None, 3.0, None)]
+
+
+def test_power_features(spark):
+    rows = [(1, "node", 50.0, 8.0, None, {"power": "substation", "name": "A"}),
+            (2, "way", None, None, {"lat": 50.5, "lon": 8.5}, {"power": "plant", "voltage": "110000"}),
+            (3, "node", 60.0, 8.0, None, {"power": "substation"}), (4, "node", 50.0, 8.0, None, {"power": "pole"})]
+    df = spark.createDataFrame(rows, "id long, type string, lat double, lon double, center struct<lat:double,lon:double>, tags map<string,string>")
+    out = {r.id: r for r in sheets.power_features(df, (7.0, 49.0, 9.0, 51.0), ["substation", "plant"]).collect()}
+    assert set(out) == {1, 2} and out[2].lat == 50.5 and out[2].voltage == "110000"
+
+
+def test_building_typology(spark):
+    rows = [("a.xlsx", 1, "DE", "SFH", "1949-1957", "DE.N.SFH.03.Gen.001.001"), ("a.xlsx", 2, None, None, "...-1859", "DE.N.SFH.03.Gen.002.001"),
+            ("a.xlsx", 3, None, "MFH", "2016-...", "DE.N.MFH.10.Gen.001.002"), ("b.xlsx", 4, None, None, "1960-1969", "AT.N.SFH.04.Gen.001.001")]
+    df = spark.createDataFrame(rows, "sheet string, row int, country string, building_type string, construction_period string, variant_code string")
+    out = {r.row: r for r in sheets.building_typology(df, "row", ["country", "building_type"], sheet_cols=["sheet"]).collect()}
+    assert out[4].country is None
+    assert out[2].country == "DE" and out[2].building_type == "SFH" and out[3].country == "DE"
+    assert (out[1].renovation_code, out[1].heating_code, out[1].year_from, out[1].year_to) == ("001", "001", 1949, 1957)
+    assert (out[2].year_from, out[2].year_to) == (None, 1859) and (out[3].year_from, out[3].year_to) == (2016, None)
+
+
+def test_parking_sessions(spark):
+    rows = [("s/Garage1_2026.csv", "short", datetime(2026, 1, 1, 8, 0), datetime(2026, 1, 1, 9, 30, 59)),
+            ("s/Garage1_2026.csv", "odd", datetime(2026, 1, 1, 8, 0), datetime(2026, 1, 1, 8, 5)),
+            ("s/Garage1_2026.csv", "short", datetime(2026, 1, 1, 8, 0), None)]
+    df = spark.createDataFrame(rows, "source_file string, ticket_type string, entry_time timestamp, exit_time timestamp")
+    tickets = spark.createDataFrame([("short", "short_term")], "ticket_type string, ticket_class string")
+    out = sorted(sheets.parking_sessions(df, tickets).collect(), key=lambda r: r.duration_min)
+    assert [(r["class"], r.duration_min, r.site) for r in out] == [("other", 5, "Garage1"), ("short_term", 90, "Garage1")]
