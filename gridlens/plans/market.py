@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlens.operators import market
 from gridlens.plans.feeds import Feeds
