@@ -57,3 +57,26 @@ def test_long_gap_and_observed_values_stay(spark):
     rows = filled(spark, values, context=3, max_gap=6)
     assert all(rows[i].value is None for i in range(10, 40))
     assert all(rows[i].value == float(i) for i in range(0, 10))
+
+
+def test_donor_fill_on_generation_only_touches_short_gaps(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from gridlens.plans import gapfill as plans
+
+    linear = plans.fill_table_linear(spark, small_root).select("map_code", "production_type", "ts", F.col("generation_mw").alias("lin"), "filled_columns")
+    gaps = plans.find_gaps(spark, small_root)
+    donor = plans.fill_donor_refined(spark, small_root)
+    j = donor.join(linear, ["map_code", "production_type", "ts"])
+    # Observed values are never changed.
+    assert j.where(~F.col("filled") & ~F.col("generation_mw").eqNullSafe(F.col("lin")) & (F.col("filled_columns") == "")).count() == 0
+    # Every filled point lies in an eligible gap (at most 24 points).
+    filled = donor.where("filled").alias("d")
+    eligible = gaps.where("eligible").alias("g")
+    inside = filled.join(
+        eligible,
+        (F.col("d.map_code") == F.col("g.map_code")) & (F.col("d.production_type") == F.col("g.production_type"))
+        & (F.col("d.ts") >= F.col("g.gap_start")) & (F.col("d.ts") <= F.col("g.gap_end")),
+        "left_semi",
+    )
+    assert inside.count() == filled.count()
