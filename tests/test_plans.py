@@ -55,3 +55,13 @@ def test_nested_loop_joins_only_against_one_row_frames(spark, small_root):
 def test_market_context_aggregates_before_joining(spark, small_root):
     plan = physical_plan(market.market_context(spark, small_root))
     assert plan.count("partial_avg") >= 3 and plan.count("partial_sum") >= 3
+
+
+def test_linear_fill_shuffles_twice(spark, small_root):
+    # Once by natural key (newest revision), once by series; every later window reuses the series partitioning.
+    assert physical_plan(gapfill.fill_table_linear(spark, small_root)).count("Exchange hashpartitioning") == 2
+
+
+def test_negative_blocks_reuse_the_window_partitioning(spark, small_root):
+    # Natural key, price slot, then one shuffle by area shared by the window and both aggregations.
+    assert physical_plan(market.negative_blocks(spark, small_root)).count("Exchange hashpartitioning") == 3
