@@ -65,3 +65,9 @@ def test_linear_fill_shuffles_twice(spark, small_root):
 def test_negative_blocks_reuse_the_window_partitioning(spark, small_root):
     # Natural key, price slot, then one shuffle by area shared by the window and both aggregations.
     assert physical_plan(market.negative_blocks(spark, small_root)).count("Exchange hashpartitioning") == 3
+
+
+def test_market_context_joins_add_no_shuffle(spark, small_root):
+    # Four sources, each de-duplicated (4) and aggregated per source time and per slot (7 in all): the three joins
+    # onto the price spine add no exchange of their own.
+    assert physical_plan(market.market_context(spark, small_root)).count("Exchange hashpartitioning") == 11
