@@ -41,11 +41,6 @@ def _found(text: Column, rank: int, kind: str, pattern: str, group: int, least:
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.char_length(s["value"]) >= least)).otherwise(nothing)
 
 
-def listed(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, comma-joined."""
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
-
-
 def find_secrets(
     documents: DataFrame,
     id_column: str = "doc_id",

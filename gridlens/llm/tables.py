@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +25,15 @@ def saved(frame: DataFrame) -> DataFrame:
 def share(key: Column | str, parts: int) -> Column:
     """A number below ``parts`` that depends on the CRC-32 of the key's text: the usual way to set documents aside."""
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % parts
+
+
+def listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """The rows written as Parquet to a new folder in the shared checkpoint folder, and read again."""
+    path = f"{checkpoint_dir(frame.sparkSession).rstrip('/')}/rows-{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
