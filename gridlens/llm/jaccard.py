@@ -28,6 +28,9 @@ _CHUNK = 1 << 16
 GROUP_SIZE = 200
 QUERIES_AT_ONCE = 1000
 
+#: Linked sets share one of their rarest tokens, and one more for every so many tokens.
+SIZE_PER_HIT = 50
+
 
 def _tokens(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The hashes of each text's runs of ``width`` words; a shorter text is one run."""
@@ -71,7 +74,7 @@ def _signatures(levels, width: int, percent: int):
         for batch in slices(batches):
             sets = [_ordered(tokens, levels.value) for tokens in _tokens(batch["text"], width)]
             sizes = np.array([len(s) for s in sets])
-            rare = [s[: len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+            rare = [s[: len(s) - -(-percent * len(s) // 100) + 1 + len(s) // SIZE_PER_HIT] for s in sets]
             yield pa.record_batch(
                 {
                     "id": batch["id"],
@@ -142,8 +145,8 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
     reachable by links.  Rows with a null id get nulls for the last; ids are
     whole numbers.
 
-    Two sets can only be linked if each has one of the other's rarest tokens,
-    so the matrix holds just those.  Equal sets count once.
+    Two sets can only be linked if some of the rarest tokens of each are among
+    those of the other, so the matrix holds just those.  Equal sets count once.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_tokens(width), "chunk int, counts binary").groupBy("chunk").applyInArrow(_sum_counts, "chunk int, levels binary")
@@ -159,7 +162,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
     part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("crowd", F.lit(1)) / GROUP_SIZE))
     grouped = sets.join(crowded, "rarest", "left").select("id", "size", "tokens", F.struct("rarest", part.alias("part")).alias("key"))
     # A set with a smaller or equal one needs fewer tokens to be found by it.
-    found_by = F.col("size") - F.ceil(F.lit(2 * percent) * F.col("size") / (100 + percent)) + 1
+    found_by = F.col("size") - F.ceil(F.lit(2 * percent) * F.col("size") / (100 + percent)) + 1 + F.floor(F.col("size") / SIZE_PER_HIT)
     groups = saved(
         grouped.groupBy("key").agg(
             F.min("id").alias("group"), F.min("size").alias("least"), F.max("size").alias("most"),
@@ -171,7 +174,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
     queries = sets.select("id", "size", F.explode("tokens").alias("token"))
     matrix = groups.select("group", "least", "most", (F.size("members") == 1).alias("single"), F.explode("tokens").alias("token"))
     fits = (F.col("least") <= F.col("size")) & (F.col("most") * 100 >= F.col("size") * percent) & ~(F.col("single") & (F.col("group") == F.col("id")))
-    pairs = saved(queries.join(matrix, (queries["token"] == matrix["token"]) & fits).select("group", "id").distinct())
+    needed = F.floor(F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100)) / SIZE_PER_HIT) + 1
+    hits = queries.join(matrix, (queries["token"] == matrix["token"]) & fits).groupBy("group", "id", needed.alias("needed")).count()
+    pairs = saved(hits.where("count >= needed").select("group", "id"))
 
     asked = pairs.groupBy("group").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("turns"))
     turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn")
