@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, exact, jaccard, language, packing, pii, repeats, secrets, toxicity
+from gridlens.llm import decontaminate, exact, jaccard, language, lm, packing, pii, repeats, secrets, toxicity
 from gridlens.llm.tables import listed, read, share
 
 
@@ -87,3 +87,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [_count("found", kind) for kind in pii.KINDS]
     base = F.filter("found", lambda s: s["kind"] != "number")
     return found.select("doc_id", *counts[:4], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), counts[4])
+
+
+def likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 likelihood of every document; one in ten is held out from learning."""
+    documents = read(spark, root, "documents", "doc_id", "text")
+    held_out = share("doc_id", 10) == 0
+    found = lm.score_documents(documents, documents.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
