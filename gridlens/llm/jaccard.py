@@ -24,8 +24,8 @@ from gridlens.llm.tables import saved
 COUNTERS = 1 << 20
 _CHUNK = 1 << 16
 
-#: Members of a group, on average, where many sets have the same rarest token; and queries compared with a group at once.
-GROUP_SIZE = 200
+#: Members of a group, on average, where many sets have the same key; and queries compared with a group at once.
+GROUP_SIZE = 400
 QUERIES_AT_ONCE = 1000
 
 #: Linked sets share one of their rarest tokens, and one more for every so many tokens.
@@ -67,6 +67,12 @@ def _ordered(tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.unique((common << np.uint64(57)) | (tokens >> np.uint64(7)))
 
 
+def _group_key(ordered: np.ndarray) -> int:
+    """The token with the smallest hash of those at least as common as the middle one: what sets a near copy apart is rare, so copies mostly agree."""
+    common = ordered >> np.uint64(57)
+    return int((ordered[common >= common[len(common) // 2]] & np.uint64((1 << 57) - 1)).min()) if len(ordered) else 0
+
+
 def _signatures(levels, width: int, percent: int):
     """Set size, digest and as many of its rarest tokens as a linked set can't all lack."""
 
@@ -79,6 +85,7 @@ def _signatures(levels, width: int, percent: int):
                 {
                     "id": batch["id"],
                     "size": pa.array(sizes.astype(np.int32)),
+                    "similar": pa.array([_group_key(s) for s in sets], pa.int64()),
                     "digest": pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     "tokens": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)), pa.array(np.concatenate(rare).view(np.int64))),
                 }
@@ -154,13 +161,13 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
     zeros = np.zeros(_CHUNK, np.uint8)
     levels = documents.sparkSession.sparkContext.broadcast(np.concatenate([chunks.get(i, zeros) for i in range(COUNTERS // _CHUNK)]))
 
-    signed = saved(texts.mapInArrow(_signatures(levels, width, percent), "id long, size int, digest binary, tokens array<long>"))
-    sets = signed.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("tokens").alias("tokens"))
-    sets = saved(sets.withColumn("rarest", F.col("tokens")[0]))
+    signed = saved(texts.mapInArrow(_signatures(levels, width, percent), "id long, size int, similar long, digest binary, tokens array<long>"))
+    sets = signed.where("size > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("similar").alias("similar"), F.first("tokens").alias("tokens"))
+    sets = saved(sets)
 
-    crowded = sets.groupBy("rarest").agg(F.count("*").alias("crowd")).where(F.col("crowd") > GROUP_SIZE)
+    crowded = sets.groupBy("similar").agg(F.count("*").alias("crowd")).where(F.col("crowd") > GROUP_SIZE)
     part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("crowd", F.lit(1)) / GROUP_SIZE))
-    grouped = sets.join(crowded, "rarest", "left").select("id", "size", "tokens", F.struct("rarest", part.alias("part")).alias("key"))
+    grouped = sets.join(crowded, "similar", "left").select("id", "size", "tokens", F.struct("similar", part.alias("part")).alias("key"))
     # A set with a smaller or equal one needs fewer tokens to be found by it.
     found_by = F.col("size") - F.ceil(F.lit(2 * percent) * F.col("size") / (100 + percent)) + 1 + F.floor(F.col("size") / SIZE_PER_HIT)
     groups = saved(
