@@ -88,16 +88,18 @@ def _pack_documents(tokenizer_path: str, capacity: int, end_id: int):
 
 def _pack_bins(capacity: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=BINS).combine_chunks()
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held).combine_chunks()
         lists = table["members"].chunk(0)
         first = lists.flatten().take(pa.array(np.asarray(lists.offsets)[:-1] - lists.offsets[0].as_py()))
         order = pa.table({"used": table["used"], "id": first.field("id"), "piece": first.field("piece")})
         table = table.take(pa.compute.sort_indices(order, [("used", "descending"), ("id", "ascending"), ("piece", "ascending")])).combine_chunks()
         lists = table["members"].chunk(0)
         begin = np.asarray(lists.offsets).astype(np.int64)
-        yield from _packed(table["used"].to_numpy(), begin - begin[0], lists.flatten(), capacity)
+        members = pa.StructArray.from_arrays(lists.flatten().flatten(), fields=list(MEMBER))
+        yield from _packed(table["used"].to_numpy(), begin - begin[0], members, capacity)
 
     return pack
 

@@ -7,6 +7,7 @@ in a row, and pieces recur far more often than they are new.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,9 @@ class PieceTokenizer:
 
     def __init__(self, path: str, bits: int = 22):
         self.tokenizer = Tokenizer.from_file(path)
+        # Words of a to z alone need no normalizing and no pattern to part them.
+        plain = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
         self.special = [str(token) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bits = bits
         self._clear()
@@ -50,14 +54,11 @@ class PieceTokenizer:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.begin) + len(hashes) > len(self.keys) // 2:
             self._clear()
-        if self.special:  # one long text is faster than many short ones; a special token parts the pieces
-            mark = self.tokenizer.token_to_id(self.special[0])
-            ids = np.array(self.tokenizer.encode_batch_fast([f" {self.special[0]} ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(ids == mark)
-            ids, ends = ids[ids != mark], np.append(cuts - np.arange(len(cuts)), len(ids) - len(cuts))
-        else:
-            found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-            ids, ends = np.array([i for x in found for i in x], np.uint32), np.cumsum([len(x) for x in found])
+        plain = np.fromiter((piece.isascii() and piece.isalpha() for piece in pieces), bool, len(pieces))
+        parts = [np.flatnonzero(plain), np.flatnonzero(~plain)]
+        encoded = [self._encode(t, [pieces[i] for i in part]) for t, part in zip((self.plain, self.tokenizer), parts) if len(part)]
+        hashes = hashes[np.concatenate(parts)]
+        ids, ends = np.concatenate([e[0] for e in encoded]), np.cumsum(np.concatenate([e[1] for e in encoded]))
         entries = np.arange(len(hashes), dtype=np.int32) + len(self.begin) - 1
         self.begin = np.concatenate([self.begin, ends + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
@@ -69,6 +70,17 @@ class PieceTokenizer:
             self.entry[slots[won]] = entries[rest[won]]
             rest = rest[~won]
 
+    def _encode(self, tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has."""
+        if not self.special:
+            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found])
+        # One long text is faster than many short ones; a special token parts the pieces.
+        mark = tokenizer.token_to_id(self.special[0])
+        ids = np.array(tokenizer.encode_batch_fast([f" {self.special[0]} ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.concatenate([[-1], np.flatnonzero(ids == mark), [len(ids)]])
+        return ids[ids != mark], np.diff(cuts) - 1
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of lower-cased texts (as ``text_bytes`` returns them), and where each text's ids begin, with the total at the end."""
         starts, ends, first = _pieces(data, offsets)
