@@ -150,15 +150,17 @@ class Recurrent:
         np.add.at(slopes["inputs"], inputs.reshape(-1), given.reshape(-1, 3 * HIDDEN))
         return {name: slope / targets.size for name, slope in slopes.items()}, after, loss
 
-    def train(self, tokens: np.ndarray, streams: int = 64, passes: int = 3, rate: float = 0.01) -> None:
-        """Adam steps over the tokens, read as ``streams`` parallel sequences whose state is carried on."""
+    def train(self, tokens: np.ndarray, streams: int = 64, steps: int = 320, rate: float = 0.01) -> None:
+        """About ``steps`` Adam steps in whole passes over the tokens, read as ``streams`` parallel sequences whose state is carried on."""
         length = (len(tokens) - 1) // streams
         if length < 1:
             return
         before = tokens[: length * streams].reshape(streams, length).T
         after = tokens[1 : length * streams + 1].reshape(streams, length).T
         means = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
-        turn, turns = 0, passes * -(-length // WINDOW)
+        windows = -(-length // WINDOW)
+        passes = -(-steps // windows)
+        turn, turns = 0, passes * windows
         for _ in range(passes):
             state = np.zeros((streams, HIDDEN), np.float32)
             for at in range(0, length, WINDOW):
