@@ -57,7 +57,7 @@ def flag_artefacts(df: DataFrame, spec: SeriesSpec, value: str, window: int = 7,
         F.first("_mag").alias("_mag"),
         F.first("_step").alias("_step"),
     )
-    per_hour = F.greatest(F.lit(2.0), F.lit(3600.0 * 1_000_000) / F.col("_step"))
+    least = F.greatest(F.lit(2.0), F.lit(3600.0 * 1_000_000) / F.col("_step") + 1)  # the points of one hour, both ends included
     n = F.col("points")
     confirmed = (
         F.when(n < 4, F.col("mean_r2") > 0.999)
@@ -65,5 +65,5 @@ def flag_artefacts(df: DataFrame, spec: SeriesSpec, value: str, window: int = 7,
         .when(n < 48, (F.col("mean_r2") > 0.998) & (F.col("std_r2") < 0.005))
         .otherwise(F.col("mean_r2") > 0.995)
     )
-    qualifies = (n > per_hour) & (F.col("_peak") >= 0.01 * F.col("_mag")) & confirmed
+    qualifies = (n >= least) & (F.col("_peak") >= 0.01 * F.col("_mag")) & confirmed
     return runs.where(qualifies).select(*spec.keys, "start", "end", "points", "mean_r2", "std_r2", "min_r2")

@@ -74,9 +74,8 @@ def latest_forecast(runs: DataFrame, points: DataFrame, quantiles: DataFrame, me
     """Point and quantile rows of each area's latest completed run, its latest backtest MAE and the metric history."""
     completed = runs.where(F.col("status") == "completed")
     w = Window.partitionBy(*keys).orderBy(F.col("created_at").desc(), F.col("run_id").desc())
-    latest = completed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("run_id")
-    pts = points.join(latest, "run_id", "left_semi")
-    qs = quantiles.join(latest, "run_id", "left_semi")
+    latest = completed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("run_id", *keys)
+    pts, qs = (rows.join(latest, ["run_id", *(k for k in keys if k in rows.columns)], "left_semi") for rows in (points, quantiles))
     overall = metrics.where(F.col("target_date").isNull())
     wm = Window.partitionBy(*keys).orderBy(F.col("created_at").desc())
     latest_mae = overall.withColumn("_rn", F.row_number().over(wm)).where("_rn = 1").select(*keys, "created_at", "mae")

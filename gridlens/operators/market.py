@@ -187,11 +187,11 @@ def load_per_source_time(load: DataFrame, area_col: str = "area_display_name") -
     return load.groupBy(area_col, "ts").agg(F.sum("load_mw").alias("load_mw"))
 
 
-def flows_per_source_time(flows: DataFrame, area: str = "name") -> DataFrame:
+def flows_per_source_time(flows: DataFrame, area: str = "name", absent_is_zero: bool = True) -> DataFrame:
     """Per area and source time: summed exports (area sends) and imports (area receives).
 
     Each flow row is expanded to its two ends in one pass (no self-union).
-    A side with no rows is 0 when the other side has rows; NULL flows are
+    A side with no rows is 0 when the other side has rows, unless ``absent_is_zero`` is off; NULL flows are
     skipped.
     """
     out_col = "out_area_name" if area == "name" else "out_map_code"
@@ -207,6 +207,8 @@ def flows_per_source_time(flows: DataFrame, area: str = "name") -> DataFrame:
         F.count_if((F.col("side") == "export") & F.col("flow_mw").isNotNull()).alias("_ne"),
         F.count_if((F.col("side") == "import") & F.col("flow_mw").isNotNull()).alias("_ni"),
     )
+    if not absent_is_zero:
+        return agg.select("area", "ts", "export_mw", "import_mw")
     any_rows = (F.col("_ne") + F.col("_ni")) > 0
     return agg.select(
         "area",
@@ -302,7 +304,7 @@ def residual_load(load: DataFrame, gen: DataFrame, flows: DataFrame, seconds: in
     renewables = gen.where(F.col("production_type").isin(SOLAR + WIND))
     gen_b = bucket_means(generation_per_source_time(renewables), "area_display_name", ["solar_mw", "wind_mw"], seconds)
     flow_b = bucket_means(
-        flows_per_source_time(flows).withColumnRenamed("area", "area_display_name"), "area_display_name", ["export_mw", "import_mw"], seconds
+        flows_per_source_time(flows, absent_is_zero=False).withColumnRenamed("area", "area_display_name"), "area_display_name", ["export_mw", "import_mw"], seconds
     )
     j = load_b.where(F.col("load_mw").isNotNull()).join(gen_b, keys, "left").join(flow_b, keys, "left")
     residual = F.col("load_mw") - F.coalesce("solar_mw", F.lit(0.0)) - F.coalesce("wind_mw", F.lit(0.0))
@@ -425,7 +427,7 @@ def outages_at_negative_prices(da: DataFrame, outages: DataFrame, k: int = 25, b
     The interval join is an equi-join on (area, day bin): each outage row is
     expanded to the day bins it spans, each negative slot carries its bin,
     and the exact ``start <= s < end`` test runs after the equi-join.  This
-    avoids a cartesian product; output size is bounded by matching pairs.
+    avoids a cartesian product, and a semi join builds no pairs.
     """
     neg = da.where(_neg()).select("area_display_name", F.col("ts").alias("_s"))
     bin_s = bin_days * 86400
@@ -435,8 +437,10 @@ def outages_at_negative_prices(da: DataFrame, outages: DataFrame, k: int = 25, b
         "_bin",
         F.explode(F.sequence(F.floor(F.unix_seconds("start_series") / bin_s), F.floor((F.unix_seconds("end_series") - 1) / bin_s))),
     )
-    j = o.join(neg, ["area_display_name", "_bin"], "inner").where((F.col("start_series") <= F.col("_s")) & (F.col("_s") < F.col("end_series")))
-    matched = j.dropDuplicates(list(OUTAGE_KEY))
+    neg = neg.withColumnsRenamed({"area_display_name": "_area", "_bin": "_neg_bin"})
+    inside = (F.col("start_series") <= F.col("_s")) & (F.col("_s") < F.col("end_series"))
+    hit = o.join(neg, (F.col("area_display_name") == F.col("_area")) & (F.col("_bin") == F.col("_neg_bin")) & inside, "left_semi")
+    matched = hit.dropDuplicates(list(OUTAGE_KEY))
     reason = F.coalesce(F.col("reason_text"), F.col("reason"), F.lit("Unknown"))
     agg = matched.groupBy("area_display_name", "production_type", reason.alias("reason")).agg(
         F.countDistinct("instance_code").alias("affected_assets"),

@@ -135,17 +135,17 @@ def melt_measures(df: DataFrame, period_cols: Sequence[str], reserved: Sequence[
 
 
 def splice(archive: DataFrame, fresh: DataFrame, keys: Sequence[str], time: str, value: str, cutoff, ready: bool) -> DataFrame:
-    """Combine an archived and a fresh feed: the fresh value wins everywhere when ``ready`` (or no archive value
-    exists), otherwise only from ``cutoff`` on."""
+    """Combine an archived and a fresh feed: the fresh value wins everywhere when ``ready`` or the archive is empty,
+    otherwise only from ``cutoff`` on; before it, times that only the fresh feed has are left out."""
     a = archive.select(*keys, time, F.col(value).alias("_a"))
     f = fresh.select(*keys, time, F.col(value).alias("_f"))
     j = a.join(f, [*keys, time], "full_outer")
-    use_fresh = F.lit(ready) | F.col("_a").isNull() | (F.col(time) >= F.lit(cutoff))
-    return j.select(*keys, time, F.when(use_fresh & F.col("_f").isNotNull(), F.col("_f")).otherwise(F.col("_a")).alias(value))
+    use_fresh = F.lit(ready or archive.isEmpty()) | (F.col(time) >= F.lit(cutoff))
+    return j.where(use_fresh | F.col("_a").isNotNull()).select(*keys, time, F.when(use_fresh & F.col("_f").isNotNull(), F.col("_f")).otherwise(F.col("_a")).alias(value))
 
 
 def melt_profiles(lines: DataFrame, origin_local=None, step_minutes: int = 15, sep: str = ";", zone: str = "Europe/Berlin", origin_col: str | None = None) -> DataFrame:
-    """Text lines ``site;v0;v1;...`` to ``(site, ts, value)`` with ``ts = origin + N * step`` (local wall time to UTC).
+    """Text lines ``site;v0;v1;...`` to ``(site, ts, value)`` with ``ts = origin + N * step``; steps are elapsed time, so clock changes shift nothing.
 
     The origin is one local wall time for all lines, or a per-line column
     ``origin_col``.  Reading the profiles as text and splitting each line
@@ -156,9 +156,9 @@ def melt_profiles(lines: DataFrame, origin_local=None, step_minutes: int = 15, s
 
     origin = F.col(origin_col).cast("timestamp") if origin_col else F.lit(origin_local).cast("timestamp")
     parts = lines.select(origin.alias("_o"), F.split("value", sep).alias("_f"))
-    rows = parts.select("_o", F.element_at("_f", 1).alias("site"), F.posexplode(F.slice("_f", 2, 1_000_000)).alias("_n", "_v"))
-    wall = F.col("_o") + F.make_dt_interval(mins=F.col("_n") * step_minutes)
-    return rows.select("site", wall_to_utc(wall, zone).alias("ts"), F.col("_v").try_cast("double").alias("value"))
+    rows = parts.select("_o", F.element_at("_f", 1).alias("site"), F.posexplode(F.slice("_f", F.lit(2), F.size("_f"))).alias("_n", "_v"))
+    ts = wall_to_utc(F.col("_o"), zone) + F.make_dt_interval(mins=F.col("_n") * step_minutes)
+    return rows.select("site", ts.alias("ts"), F.col("_v").try_cast("double").alias("value"))
 
 
 def split_capacity_factors(df: DataFrame, time: str = "time", solar: bool = False) -> DataFrame:
@@ -174,3 +174,11 @@ def split_capacity_factors(df: DataFrame, time: str = "time", solar: bool = Fals
         elif solar and re.match(r"^[A-Z]{2}$", c):
             pairs.append(F.struct(F.lit(c).alias("country"), F.lit("solar").alias("technology"), F.col(c).cast("double").alias("value")))
     return df.select(time, F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+
+
+def resample(df: DataFrame, keys: Sequence[str], metric: str, value: str, start, end, seconds: int, time: str = "ts") -> DataFrame:
+    """``(keys, time, metric, value)``: means of the non-NULL values from ``start`` to before ``end`` in epoch-aligned buckets."""
+    from gridlens.functions.timecols import floor_time
+
+    rows = df.where((F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end)) & F.col(value).isNotNull())
+    return rows.groupBy(*keys, floor_time(time, seconds).alias("time"), F.col(metric).alias("metric")).agg(F.avg(value).alias("value"))

@@ -215,5 +215,6 @@ def current_runs(runs: DataFrame, results: DataFrame, keys: Sequence[str], now:
     kept = newest.unionByName(others)
     if retention_days > 0:
         kept = kept.where(F.col(created_col) >= F.lit(now - timedelta(days=retention_days)))
-    kept_results = results.join(kept.select(run_col), on=run_col, how="left_semi")
+    shared = [run_col, *(k for k in keys if k in results.columns)]  # a run may be current for one key and superseded for another
+    kept_results = results.join(kept.select(*shared), on=shared, how="left_semi")
     return kept, kept_results

@@ -36,3 +36,8 @@ def melt_measures(spark: SparkSession, root: str) -> DataFrame:
     """Wind and solar forecast records as (period, dimension, measure, value): numeric fields become measures."""
     res = Feeds(spark, root).current("res_forecast_rows")
     return reshape.melt_measures(res, ["ts", "update_time"])
+
+
+def resample_series(spark: SparkSession, root: str, start: datetime = datetime(2025, 11, 1, tzinfo=UTC), end: datetime = datetime(2025, 11, 15, tzinfo=UTC), hours: int = 4) -> DataFrame:
+    """Generation per zone and production type over a time range, in buckets of ``hours``."""
+    return reshape.resample(Feeds(spark, root).generation_bzn, ["map_code"], "production_type", "generation_mw", start, end, hours * 3600)

@@ -13,7 +13,7 @@ fe AS (SELECT out_area_name AS area, ts, flow_mw, 'export' AS side FROM f UNION
 f_ts AS (
   SELECT area, ts, sum(flow_mw) FILTER (WHERE side = 'export') AS e, sum(flow_mw) FILTER (WHERE side = 'import') AS i, count(flow_mw) AS nn
   FROM fe GROUP BY 1, 2),
-f_ts2 AS (SELECT area AS area_display_name, ts, CASE WHEN nn > 0 THEN coalesce(e, 0) END AS export_mw, CASE WHEN nn > 0 THEN coalesce(i, 0) END AS import_mw FROM f_ts),
+f_ts2 AS (SELECT area AS area_display_name, ts, e AS export_mw, i AS import_mw FROM f_ts),
 f_h AS (SELECT area_display_name, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS ts, avg(export_mw) AS export_mw, avg(import_mw) AS import_mw FROM f_ts2 GROUP BY 1, 2),
 j AS (
   SELECT load_h.area_display_name, load_h.ts, load_mw, solar_mw, wind_mw, export_mw, import_mw,

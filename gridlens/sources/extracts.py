@@ -91,9 +91,9 @@ def file_period_start(name: Column, zone: str = "Europe/Berlin") -> tuple[Column
     y = F.regexp_extract(name, r"_(\d{4})(?!\d)", 1)
     y_m_year = F.regexp_extract(name, r"_(\d{4})_(\d{2})(?!\d)", 1)
     y_m_month = F.regexp_extract(name, r"_(\d{4})_(\d{2})(?!\d)", 2)
-    month_start = F.make_timestamp_ntz(y_m_year.cast("int"), y_m_month.cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    month_start = F.try_make_timestamp_ntz(y_m_year.cast("int"), y_m_month.cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     day_start = F.to_timestamp_ntz(ymd, F.lit("yyyyMMdd"))
-    year_start = F.make_timestamp_ntz(y.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    year_start = F.try_make_timestamp_ntz(y.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     start = F.when(ym != "", month_start).when(ymd != "", day_start).when(y != "", year_start)
     end = (
         F.when(ym != "", F.add_months(month_start, 1).cast("timestamp_ntz"))

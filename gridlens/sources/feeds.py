@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +102,19 @@ def read_packages(spark: SparkSession, path: str, schema) -> DataFrame:
 
     All fields are read as text first (no inference), then cast with
     ``try_cast`` so a malformed value becomes NULL instead of failing the load;
-    NaN becomes NULL.  Columns of ``schema`` absent from the files are NULL.
+    NaN becomes NULL.  Columns of ``schema`` absent from a file are NULL.
+    Files may differ in their columns and the order of these: those with the
+    same header line are read together, each group by its own names.
     """
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("_n"))
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "_n").alias("header"))
+    groups = [row.files for row in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()]
+    frames = [_typed_package(spark, files, schema) for files in groups or [path]]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _typed_package(spark: SparkSession, path: str | list[str], schema) -> DataFrame:
+    """Package files that share one header line."""
     raw = spark.read.option("sep", "\t").option("header", True).option("inferSchema", False).csv(path)
     renamed = {package_column(c): c for c in raw.columns}
     cols = []

@@ -12,6 +12,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -128,12 +129,12 @@ def read_multi_record(spark: SparkSession, path: str, sep: str = ";", tag_col: i
     headers = lines.where(F.col("value").rlike(header_re)).select(
         "file",
         F.regexp_extract("value", header_re, 1).alias("tag"),
-        F.slice(F.split("value", sep), 2, 10_000).alias("names"),
+        F.slice(F.split("value", sep), F.lit(2), F.size(F.split("value", sep))).alias("names"),
     )
     data = lines.where(~F.col("value").startswith("#") & (F.trim("value") != "")).select(
         "file", F.split("value", sep).alias("fields")
     )
-    data = data.withColumn("tag", F.element_at("fields", tag_col + 1)).withColumn("fields", F.slice("fields", tag_col + 2, 10_000))
+    data = data.withColumn("tag", F.element_at("fields", tag_col + 1)).withColumn("fields", F.slice("fields", F.lit(tag_col + 2), F.size("fields")))
     j = data.join(headers, ["file", "tag"])
     n = F.least(F.size("names"), F.size("fields"))
     values = F.map_from_arrays(F.slice("names", 1, n), F.slice("fields", 1, n))
@@ -151,7 +152,7 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, encoding: str
 
     Files are decoded as whole files (UTF-16 registry exports included),
     records are cut out with a pattern and parsed with ``from_xml``.  Without
-    ``schema`` the record schema is inferred from the first record.
+    ``schema`` it is inferred from one record of each set of tags that occurs.
     """
     blobs = spark.read.format("binaryFile").load(path).select("path", F.decode("content", encoding).alias("text"))
     pattern = rf"(<{row_tag}[\s>][\s\S]*?</{row_tag}>)"
@@ -160,10 +161,17 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, encoding: str
         F.explode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("xml"),
     )
     if schema is None:
-        first = recs.select("xml").first()
-        if first is None:
+        tags = F.array_sort(F.array_distinct(F.regexp_extract_all("xml", F.lit(r"<(\w[^\s/>]*)"), 1)))
+        examples = [row.xml for row in recs.groupBy(tags.alias("tags")).agg(F.min("xml").alias("xml")).orderBy("tags").collect()]
+        if not examples:
             return recs.select("table")
-        schema = spark.range(1).select(F.schema_of_xml(F.lit(first["xml"]))).first()[0]
+        fields: dict[str, StructField] = {}
+        for found in spark.range(1).select(*[F.schema_of_xml(F.lit(xml)) for xml in examples]).first():
+            for field in StructType.fromDDL(found):
+                known = fields.setdefault(field.name, field)
+                if known.dataType != field.dataType:
+                    fields[field.name] = StructField(field.name, StringType())
+        schema = StructType(list(fields.values()))
     return recs.select("table", F.from_xml("xml", schema).alias("record")).select("table", "record.*")
 
 
@@ -178,7 +186,7 @@ def read_json_records(
     raw = reader.json(path) if schema is None else reader.schema(schema).json(path)
     roots = [envelope] if envelope else [c for c in ("data", "items", "value") if c in raw.columns]
     if roots:
-        rows = raw.select(F.explode(F.col(roots[0])).alias("r")).select("r.*")
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [raw.select(F.explode(F.col(root)).alias("r")).select("r.*") for root in roots])
     else:
         rows = raw
     out = []
