@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,22 +113,24 @@ def find_passages(
     return marked.drop("_text")
 
 
-def _without_hits(texts: pd.Series, hits: pd.Series) -> pd.Series:
+def _without_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
     """Each text without its hit words and what lies between two of them."""
-    data, offsets = text_bytes(pa.array(texts, pa.string()), lower=True)
-    original, _ = text_bytes(pa.array(texts, pa.string()))
+    cut = [_cut(batch) for batch in slices(iter([pa.record_batch({"text": texts, "hits": hits})]))]
+    return pa.concat_arrays([pa.array([], pa.string()), *cut])
+
+
+def _cut(batch: pa.RecordBatch) -> pa.Array:
+    data, offsets = text_bytes(batch["text"], lower=True)
+    original, _ = text_bytes(batch["text"])
     starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
-    hit = np.frombuffer(b"".join(hits), np.uint8).astype(bool)
-    joined = hit[:-1] & hit[1:] & (np.diff(rows_of(first)) == 0) if len(hit) else hit
-    change = np.zeros(len(data) - PAD + 1, np.int64)
-    np.add.at(change, starts[hit], 1)
-    np.add.at(change, ends[hit], -1)
-    gaps = np.flatnonzero(joined)
-    np.add.at(change, ends[gaps], 1)
-    np.add.at(change, starts[gaps + 1], -1)
-    stays = np.cumsum(change[:-1]) == 0
+    hit = np.frombuffer(b"".join(h or b"" for h in batch["hits"].to_pylist()), np.uint8).astype(bool)
+    gaps = np.flatnonzero(hit[:-1] & hit[1:] & (np.diff(rows_of(first)) == 0))
+    change = np.zeros(len(data) - PAD + 1, np.int8)
+    for places, step in ((starts[hit], 1), (ends[hit], -1), (ends[gaps], 1), (starts[gaps + 1], -1)):
+        np.add.at(change, places, step)
+    stays = np.cumsum(change[:-1], dtype=np.int8) == 0
     raw = original[: len(stays)]
-    return texts.where(texts.isna(), [raw[a:b][stays[a:b]].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
+    return pa.array([raw[a:b][stays[a:b]].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
 
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10, drop_share: float = 0.5, text_column: str = "text", **options) -> DataFrame:
@@ -142,4 +143,6 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10,
     words = F.octet_length("_hits")
     hit = F.octet_length(F.translate(F.hex("_hits"), "0", "")).cast("long")  # a hit word is 01, the others 00
     touched = found.where((hit <= words * drop_share) | (words == 0))
-    return touched.withColumn(text_column, F.when(hit > 0, F.pandas_udf(_without_hits, "string")(F.col(text_column).cast("string"), "_hits")).otherwise(F.col(text_column))).select(*documents.columns)
+    # Python sees only the texts that have something to cut.
+    cut = F.arrow_udf(_without_hits, "string")(F.when(hit > 0, F.col(text_column).cast("string")), F.when(hit > 0, F.col("_hits")))
+    return touched.withColumn(text_column, F.when(hit > 0, cut).otherwise(F.col(text_column))).select(*documents.columns)
