@@ -70,7 +70,9 @@ def _scan(windows, names: list[str]):
             for old, begin, end in zip(before, first[:-1].tolist(), first[1:].tolist()):
                 new = hit[begin:end]
                 hits.append((new | np.frombuffer(old, np.uint8) if old else new).tobytes())
-            columns = {name: batch[name] for name in names} | {"_hits": pa.array(hits, pa.binary()), "_items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
+            touched = [1 in h for h in hits]
+            left = _cut(batch["_text"], hits, touched)
+            columns = {name: batch[name] for name in names} | {"_left": left, "_hits": pa.array(hits, pa.binary()), "_items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
             yield pa.RecordBatch.from_pydict(columns)
 
     return scan
@@ -95,42 +97,42 @@ def find_passages(
     than ``block_characters`` is taken in blocks of that size, one after the
     other, so what is sent stays bounded.
 
-    Adds ``_hits`` (one byte per word, 1 if hit) and ``_items`` (ids of the
+    Adds ``_left`` (the text without the hit words, null if none is hit),
+    ``_hits`` (one byte per word, 1 if hit) and ``_items`` (ids of the
     items found, as text, sorted; a null id is the text ``null``).
     """
     spark = documents.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("key"), F.col(item_text).cast("string").alias("text")).where("text is not null")
     total = items.agg(F.coalesce(F.sum(F.char_length("text") + 50), F.lit(0))).first()[0]
     blocks = max(1, ceil(total / block_characters))
-    marked = documents.withColumns({"_text": F.col(text_column).cast("string"), "_hits": F.lit(None).cast("binary"), "_items": F.lit(None).cast("array<string>")})
+    marked = documents.withColumns({"_text": F.col(text_column).cast("string"), "_left": F.lit(None).cast("string"), "_hits": F.lit(None).cast("binary"), "_items": F.lit(None).cast("array<string>")})
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in marked.schema])
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         windows = spark.sparkContext.broadcast(_windows([tuple(row) for row in part.collect()], width))
-        marked = marked.mapInArrow(_scan(windows, [f.name for f in schema if f.name not in ("_hits", "_items")]), schema)
+        marked = marked.mapInArrow(_scan(windows, [f.name for f in schema if f.name not in ("_left", "_hits", "_items")]), schema)
         if blocks > 1:
             marked = saved(marked)
     return marked.drop("_text")
 
 
-def _without_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
-    """Each text without its hit words and what lies between two of them."""
-    cut = [_cut(batch) for batch in slices(iter([pa.record_batch({"text": texts, "hits": hits})]))]
-    return pa.concat_arrays([pa.array([], pa.string()), *cut])
-
-
-def _cut(batch: pa.RecordBatch) -> pa.Array:
-    data, offsets = text_bytes(batch["text"], lower=True)
-    original, _ = text_bytes(batch["text"])
+def _cut(texts: pa.Array, hits: list[bytes], touched: list[bool]) -> pa.Array:
+    """The touched texts without their hit words and what lies between two of them; null for the others."""
+    if not any(touched):
+        return pa.nulls(len(touched), pa.string())
+    texts = texts.filter(pa.array(touched))
+    data, offsets = text_bytes(texts, lower=True)
+    original, _ = text_bytes(texts)
     starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
-    hit = np.frombuffer(b"".join(h or b"" for h in batch["hits"].to_pylist()), np.uint8).astype(bool)
+    hit = np.frombuffer(b"".join(h for h, own in zip(hits, touched) if own), np.uint8).astype(bool)
     gaps = np.flatnonzero(hit[:-1] & hit[1:] & (np.diff(rows_of(first)) == 0))
     change = np.zeros(len(data) - PAD + 1, np.int8)
     for places, step in ((starts[hit], 1), (ends[hit], -1), (ends[gaps], 1), (starts[gaps + 1], -1)):
         np.add.at(change, places, step)
     stays = np.cumsum(change[:-1], dtype=np.int8) == 0
     raw = original[: len(stays)]
-    return pa.array([raw[a:b][stays[a:b]].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+    left = iter([raw[a:b][stays[a:b]].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
+    return pa.array([next(left) if own else None for own in touched], pa.string())
 
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10, drop_share: float = 0.5, text_column: str = "text", **options) -> DataFrame:
@@ -143,6 +145,4 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10,
     words = F.octet_length("_hits")
     hit = F.octet_length(F.translate(F.hex("_hits"), "0", "")).cast("long")  # a hit word is 01, the others 00
     touched = found.where((hit <= words * drop_share) | (words == 0))
-    # Python sees only the texts that have something to cut.
-    cut = F.arrow_udf(_without_hits, "string")(F.when(hit > 0, F.col(text_column).cast("string")), F.when(hit > 0, F.col("_hits")))
-    return touched.withColumn(text_column, F.when(hit > 0, cut).otherwise(F.col(text_column))).select(*documents.columns)
+    return touched.withColumn(text_column, F.when(hit > 0, F.col("_left")).otherwise(F.col(text_column))).select(*documents.columns)
