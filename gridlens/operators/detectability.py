@@ -11,9 +11,8 @@ A filled segment is a maximal run of filled points.  Its detectability is
 * autocorr: absolute difference of lag-1 autocorrelations (10+ points each);
 * ks: ``1 - p`` of the two-sample Kolmogorov-Smirnov test (5+ points each).
 
-Refinement adjusts a segment round by round (edge pull, variance scaling, a
-little seeded noise, light smoothing) until the score reaches the target or,
-from the twelfth round, stops improving by 0.01.
+Refinement searches for a version of the segment with a lower score, until
+that reaches the target or no step lowers it any more.
 
 Distribution: rows are copied into fixed blocks of a series with a halo of
 ``side + max_gap`` points; each segment is handled in the block holding its
@@ -23,7 +22,6 @@ start, one ``applyInPandas`` group per (series, block).
 from __future__ import annotations
 
 import sys
-import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -43,7 +41,6 @@ class DetectOptions:
     block: int = 2048
     target: float = 0.3
     max_iter: int = 50
-    seed: int = 7
 
 
 def _clip01(x: float) -> float:
@@ -99,48 +96,40 @@ def score_segment(seg: np.ndarray, left: np.ndarray, right: np.ndarray, opts: De
     return score, edge, variance, autocorr, ks
 
 
-def refine_segment(seg: np.ndarray, left: np.ndarray, right: np.ndarray, opts: DetectOptions, rng: np.random.Generator) -> tuple[np.ndarray, float, int]:
-    """Adjust a segment until its score reaches the target or stops improving; returns (values, score, rounds)."""
-    x = seg.astype("float64").copy()
-    length = len(x)
-    ctx = np.concatenate([left, right])
-    best, _, _, _, _ = score_segment(x, left, right, opts)
-    previous = best
-    rounds = 0
-    for it in range(1, opts.max_iter + 1):
-        if best <= opts.target:
-            break
-        rounds = it
-        score, edge, variance, _, _ = score_segment(x, left, right, opts)
-        if edge > 0.3:
-            b = min(6, length // 4)
-            if b >= 2:
-                for k in range(b):
-                    w = 0.3 * (1 - k / b)
-                    if len(left):
-                        x[k] += w * (left[-1] - x[k])
-                    if len(right):
-                        x[length - 1 - k] += w * (right[0] - x[length - 1 - k])
-        if variance > 0.4 and len(ctx) >= 2:
-            sd = x.std()
-            if sd > 1e-12:
-                factor = 1 + 0.1 * (ctx.std() / sd - 1)
-                x = x.mean() + (x - x.mean()) * factor
-        if len(ctx) >= 10:
-            second = np.diff(ctx, n=2)
-            sigma = 0.01 * (second.std() if len(second) else 0.0)
-            if sigma > 0:
-                x = x + rng.normal(0.0, sigma, length)
-        if length >= 5:
-            width = min(3, length // 3)
-            if width >= 1:
-                smooth = np.convolve(x, np.ones(width) / width, mode="same")
-                x = 0.9 * x + 0.1 * smooth
-        best, _, _, _, _ = score_segment(x, left, right, opts)
-        if it >= 12 and abs(previous - best) < 0.01:
-            break
-        previous = best
-    return x, best, rounds
+def _directions(seg: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Ways to change a segment, one per row: toward the line between its neighbours, toward a mirror image of both sides, up, tilted and stretched."""
+    near = np.concatenate([left, right])
+    spread = near.std()
+    place = np.linspace(-1.0, 1.0, len(seg)) if len(seg) > 1 else np.zeros(1)
+    ends = (left[-1] if len(left) else right[0]), (right[0] if len(right) else left[-1])
+    line = np.interp(np.arange(1, len(seg) + 1), [0, len(seg) + 1], ends)
+    sides = [side for side in (left[::-1], right[::-1]) if len(side)]
+    # The mirror image starts as the left side ends and ends as the right side starts.
+    images = [np.resize(sides[0], len(seg)), np.resize(sides[-1][::-1], len(seg))[::-1]]
+    mirrored = images[0] + (images[1] - images[0]) * (place + 1) / 2
+    return np.vstack([line - seg, mirrored - seg, np.full(len(seg), spread), spread * place, seg - seg.mean()])
+
+
+def refine_segment(seg: np.ndarray, left: np.ndarray, right: np.ndarray, opts: DetectOptions) -> tuple[np.ndarray, float, int]:
+    """Search for a version of a segment that blends in better; returns (values, score, rounds).
+
+    Each round tries a step forth and back along every direction and keeps the
+    best one if it lowers the score; else steps are halved.  So the score
+    never rises.  A segment without observed surroundings stays as it is.
+    """
+    best, score, step, rounds = seg, score_segment(seg, left, right, opts)[0], 1.0, 0
+    if not len(left) and not len(right):
+        return best, score, rounds
+    while score > opts.target and rounds < opts.max_iter and step > 0.01:
+        rounds += 1
+        moves = step * _directions(best, left, right)
+        tried = [(score_segment(x, left, right, opts)[0], i) for i, x in enumerate(best + np.vstack([moves, -moves]))]
+        lowest, chosen = min(tried)
+        if lowest < score - 1e-9:
+            best, score = best + np.vstack([moves, -moves])[chosen], lowest
+        else:
+            step /= 2
+    return best, score, rounds
 
 
 SEGMENT_SCHEMA = StructType(
@@ -208,8 +197,7 @@ def _refine_fn(keys: Sequence[str], time: str, opts: DetectOptions, schema: Stru
                 continue
             ts = sorted_pdf[time].to_numpy()
             key_vals = [sorted_pdf[k].iloc[0] for k in keys]
-            seed = zlib.crc32(repr((key_vals, int(sorted_pdf["_pos"].to_numpy()[i]), opts.seed)).encode())
-            x, score, rounds = refine_segment(seg, before, after, opts, np.random.default_rng(seed))
+            x, score, rounds = refine_segment(seg, before, after, opts)
             for k in range(len(x)):
                 out.append({**dict(zip(keys, key_vals)), time: ts[i + k], "_refined": float(x[k]), "_score": score, "_rounds": rounds})
         return pd.DataFrame(out, columns=[f.name for f in schema.fields])

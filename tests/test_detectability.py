@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from gridlens.operators.detectability import DetectOptions, score_segment
+from gridlens.operators.detectability import DetectOptions, refine_segment, score_segment
 from gridlens.plans import jobs
 
 
@@ -31,3 +31,25 @@ def test_a_smooth_continuation_scores_lower_than_a_jump():
     jump = smooth + 500
     opts = DetectOptions()
     assert score_segment(smooth, left, right, opts)[0] < score_segment(jump, left, right, opts)[0]
+
+
+def test_refinement_never_makes_a_segment_more_visible():
+    chance = np.random.default_rng(3)
+    opts = DetectOptions()
+    reached = worse_before = 0
+    for length in (1, 2, 3, 6, 12, 24) * 5:
+        series = 1000 + 50 * np.sin(np.arange(96 + length) / 4) + chance.normal(0, 5, 96 + length)
+        left, right = series[:48], series[48 + length :]
+        segment = series[48 : 48 + length] * 0.2 + chance.normal(0, 60, length)
+        before = score_segment(segment, left, right, opts)[0]
+        values, score, _ = refine_segment(segment, left, right, opts)
+        assert score == score_segment(values, left, right, opts)[0] <= before
+        assert score <= opts.target or score < before
+        worse_before += before > opts.target
+        reached += before > opts.target >= score
+    assert reached >= 0.9 * worse_before > 0
+
+
+def test_a_segment_without_surroundings_stays():
+    values, _, rounds = refine_segment(np.array([1.0, 5.0]), np.zeros(0), np.zeros(0), DetectOptions())
+    assert values.tolist() == [1.0, 5.0] and rounds == 0

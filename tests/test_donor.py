@@ -80,3 +80,13 @@ def test_donor_fill_on_generation_only_touches_short_gaps(spark, small_root):
         "left_semi",
     )
     assert inside.count() == filled.count()
+
+
+def test_refined_donor_continues_a_trend(spark):
+    """The daily shape comes from the donor, the level from the gap's neighbours."""
+    values = [10 * i + 20 * math.sin(2 * math.pi * i / 24) for i in range(120)]
+    truth = values[60:64]
+    values[60:64] = [None] * 4
+    plain, refined = filled(spark, values, refine=False), filled(spark, values)
+    error = {name: max(abs(rows[60 + k].value - truth[k]) for k in range(4)) for name, rows in (("plain", plain), ("refined", refined))}
+    assert error["refined"] < 5 < error["plain"]
