@@ -1,13 +1,14 @@
 """Stream landed package rows and refill the changed time range of the series after every micro-batch.
 
 Each micro-batch is de-duplicated and kept as its own batch folder of the
-package table (see ``gridlens.streaming.packages``).  The batch's own time
-range is the changed range: the current table is read over that range plus
-``lookback`` on both sides (so gaps near the edges see their anchors), the
-series are regularised and filled, and the rows inside the changed range are
-written to the batch's folder of the filled table.  The current filled table
-is the row of the latest batch per (series, time), so a replayed batch
-rewrites the same folder and a later batch replaces earlier fills.
+package table (see ``gridlens.streaming.packages``).  What changed in a series
+reaches from the last known value before the batch's rows to the first one
+after them, so a gap between two batches is filled once both its ends are
+there.  The current table is read over that range plus ``lookback`` on both
+sides, the series are regularised and filled, and the rows inside the changed
+range are written to the batch's folder of the filled table.  The current
+filled table is the row of the latest batch per (series, time), so a replayed
+batch rewrites the same folder and a later batch replaces earlier fills.
 """
 
 from __future__ import annotations
@@ -25,6 +26,30 @@ from gridlens.sources.feeds import nan_to_null
 from gridlens.streaming.packages import read_current
 
 
+def _with_range(rows: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the series that have a range, with its ``_lo`` and ``_hi``; NULL keys match each other."""
+    named = ranges.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    return rows.join(named, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]).drop(*[f"_of_{k}" for k in keys])
+
+
+def changed_ranges(batch: DataFrame, table: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per series of the batch the times ``_lo`` and ``_hi`` between which fills may change.
+
+    These are the first and last time of its rows, moved out to the nearest
+    known value of every column in ``table`` (all rows landed so far).
+    """
+    t = F.col(spec.time)
+    own = batch.where(t.isNotNull()).groupBy(*spec.keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    before = [F.max(F.when(F.col(v).isNotNull() & (t < F.col("_lo")), t)).alias(f"_before_{v}") for v in spec.values]
+    after = [F.min(F.when(F.col(v).isNotNull() & (t > F.col("_hi")), t)).alias(f"_after_{v}") for v in spec.values]
+    near = _with_range(table, own, spec.keys).groupBy(*spec.keys, "_lo", "_hi").agg(*before, *after)
+    return near.select(
+        *spec.keys,
+        F.least("_lo", *[f"_before_{v}" for v in spec.values]).alias("_lo"),
+        F.greatest("_hi", *[f"_after_{v}" for v in spec.values]).alias("_hi"),
+    )
+
+
 def start_fill_refresh(
     spark: SparkSession,
     source: str,
@@ -42,24 +67,22 @@ def start_fill_refresh(
 ):
     """Start the stream; ``prepare`` turns current package rows into the series frame (filters, projection)."""
     stream = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(source)
-    margin = int(lookback.total_seconds())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = dedupe(nan_to_null(batch), keys, order)
         rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}")
-        changed = prepare(rows).agg(F.min(spec.time).alias("_lo"), F.max(spec.time).alias("_hi"))
-        bounds = changed.select(
-            "_lo", "_hi",
-            (F.col("_lo") - F.make_dt_interval(secs=F.lit(margin))).alias("_read_lo"),
-            (F.col("_hi") + F.make_dt_interval(secs=F.lit(margin))).alias("_read_hi"),
-        )
-        current = prepare(read_current(spark, table_dir, keys, order)).crossJoin(F.broadcast(bounds))
-        t = F.col(spec.time)
-        window = current.where((t >= F.col("_read_lo")) & (t <= F.col("_read_hi"))).select(spec.time, *spec.keys, *spec.values)
-        filled = fill_linear(window, spec, max_gap).crossJoin(F.broadcast(bounds))
-        keep = filled.where((t >= F.col("_lo")) & (t <= F.col("_hi")))
+        landed = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
+        ranges = changed_ranges(prepare(rows), prepare(landed), spec).persist()
+        t, margin = F.col(spec.time), F.make_dt_interval(secs=F.lit(int(lookback.total_seconds())))
+        # One row of outer bounds, as literals, lets the scan skip files; each series then keeps its own range.
+        low, high = ranges.agg(F.min("_lo"), F.max("_hi")).first()
+        current = prepare(read_current(spark, table_dir, keys, order)).where(t.between(F.lit(low).cast("timestamp") - margin, F.lit(high).cast("timestamp") + margin))
+        window = _with_range(current, ranges, spec.keys).where(t.between(F.col("_lo") - margin, F.col("_hi") + margin))
+        filled = fill_linear(window.select(spec.time, *spec.keys, *spec.values), spec, max_gap)
+        keep = _with_range(filled, ranges, spec.keys).where(t.between(F.col("_lo"), F.col("_hi")))
         out = keep.select(*spec.keys, spec.time, *spec.values, "created_row", "filled_columns", F.lit(batch_id).alias("batch_id"))
         out.write.mode("overwrite").parquet(f"{filled_dir.rstrip('/')}/batch={batch_id:012d}")
+        ranges.unpersist()
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

@@ -1,8 +1,11 @@
 """The streaming loader must end with the same table as a batch load, and replays must change nothing."""
 
 import os
+from datetime import datetime, timedelta
 
+from gridlens.operators.gapfill import SeriesSpec
 from gridlens.plans import loading, streams
+from gridlens.streaming.refresh import read_filled, start_fill_refresh
 from tests.frames import assert_same_rows
 
 
@@ -14,3 +17,23 @@ def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
     batch = loading.load_price_packages(spark, root).toPandas()
     assert_same_rows(first[batch.columns], batch)
     assert_same_rows(again[batch.columns], batch)
+
+
+def test_a_gap_between_two_batches_is_filled(spark, tmp_path):
+    """Made-up hourly values: the second batch starts 30 hours after the first one ends, or 5 hours in the other area."""
+    start = datetime(2026, 1, 1)
+    landed, spec = tmp_path / "landed", SeriesSpec("ts", ("area",), ("value",))
+    schema = "ts timestamp, area string, value double, update_time timestamp"
+
+    def load(hours):
+        rows = [(start + timedelta(hours=h), area, float(h), start) for area, hs in hours.items() for h in hs]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(landed))
+        start_fill_refresh(
+            spark, str(landed), "*.parquet", spark.read.parquet(str(landed)).schema, ("ts", "area"), str(tmp_path / "table"),
+            str(tmp_path / "filled"), str(tmp_path / "checkpoint"), spec, lambda frame: frame.select("ts", "area", "value"), max_gap=6,
+        ).awaitTermination()
+
+    load({"A": range(10), None: range(10)})
+    load({"A": range(14, 20), None: range(40, 50)})
+    found = {(r.area, int((r.ts - start).total_seconds() // 3600)): r.value for r in read_filled(spark, str(tmp_path / "filled"), spec).collect()}
+    assert found == {("A", h): float(h) for h in range(20)} | {(None, h): float(h) if h < 10 or h >= 40 else None for h in range(50)}
