@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gridlens.llm.arrays import PAD, slices, text_bytes
+from gridlens.llm.tables import sample, saved
 
 #: Dimensions of the hashed vectors of three-byte grams.
 DIMENSIONS = 4096
@@ -87,8 +87,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_per_language: i
     grams = {row.gram: row.documents for row in rows.select("text").mapInArrow(_document_counts, "gram int, documents long").groupBy("gram").agg(F.sum("documents").alias("documents")).collect()}
     seen = np.array([grams.get(g, 0) for g in range(DIMENSIONS)])
     weights = np.log((1 + grams.get(-1, 0)) / (1 + seen)).astype(np.float32) + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample_per_language).select("id").limit(sample_per_language * most_languages)
+    chosen = sample(saved(rows.select("id", "lang")), "lang", sample_per_language).select("id").limit(sample_per_language * most_languages)
     fitted = rows.join(F.broadcast(chosen.distinct()), "id", "left_semi").groupBy("lang").applyInArrow(_cluster(weights, clusters), "lang string, centroid binary, usual double").orderBy("lang", "centroid").limit(clusters * most_languages + 1).collect()
     if len({row.lang for row in fitted}) > most_languages:
         raise ValueError(f"more than {most_languages} languages")

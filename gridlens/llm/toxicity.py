@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gridlens.llm.arrays import ALPHANUMERIC, hash_words, slices, text_bytes, word_spans
-from gridlens.llm.tables import saved
+from gridlens.llm.tables import sample, saved
 
 #: Tokens are told apart by hash; this many log-odds are kept.
 BUCKETS = 1 << 18
@@ -99,12 +98,11 @@ def fit_toxicity(
 ) -> dict:
     """Token scores and calibration, fitted on at most ``sample_per_label`` documents with label 1 and as many with label 0, chosen by a hash of the id."""
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    chosen = marked.withColumn("turn", turn).where(F.col("turn") <= sample_per_label).drop("turn")
+    chosen = sample(marked, "toxic", sample_per_label)
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    sample = saved(texts.join(F.broadcast(chosen), "id"))
+    learned = saved(texts.join(F.broadcast(chosen), "id"))
     counts = np.zeros((2, BUCKETS))
-    for row in sample.mapInArrow(_class_counts, "token int, clean long, toxic long").groupBy("token").agg(F.sum("clean"), F.sum("toxic")).toLocalIterator():
+    for row in learned.mapInArrow(_class_counts, "token int, clean long, toxic long").groupBy("token").agg(F.sum("clean"), F.sum("toxic")).toLocalIterator():
         counts[:, row[0]] = row[1:]
     odds = log_odds(*counts)
     shares = counts[0] / max(counts[0].sum(), 1)
@@ -117,7 +115,7 @@ def fit_toxicity(
         for batch in slices(batches):
             yield pa.record_batch({"toxic": batch["toxic"], "surprise": pa.array(_surprise(batch["text"], shared.value)[0])})
 
-    fitted = np.array([tuple(row) for row in sample.mapInArrow(surprises, "toxic int, surprise double").collect()]).reshape(-1, 2)
+    fitted = np.array([tuple(row) for row in learned.mapInArrow(surprises, "toxic int, surprise double").collect()]).reshape(-1, 2)
     model["slope"], model["middle"] = _logistic(np.log1p(fitted[:, 1]), fitted[:, 0])
     return model
 

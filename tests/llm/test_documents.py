@@ -10,8 +10,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.llm import decontaminate, exact, jaccard, language, lm, packing, pii, repeats, secrets, toxicity
+from gridlens.llm.tables import sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
 BLANK = r"[^\x20\x09-\x0D]+"
@@ -213,3 +215,12 @@ def test_likelihoods_beat_word_counts(spark, documents, nothing):
     found = {r.doc_id: r for r in lm.score_documents(texts, texts.where("doc_id % 10 <> 0")).collect()}
     assert all(found[i].score > found[i].base_score for i in range(0, 200, 10)) and found[900].n_tokens == 1
     assert lm.score_documents(nothing, nothing).count() == 0 and lm.score_documents(texts, nothing).count() == 201
+
+
+def test_samples_take_the_lowest_hashes(spark):
+    rows = spark.range(5000).selectExpr("id", "case when id % 10 = 0 then 'few' when id % 7 > 0 then 'many' end as label").unionByName(spark.createDataFrame([(1, "many")] * 3, "id long, label string"))
+    hashes = [tuple(row) for row in rows.where("label is not null").select("label", F.xxhash64("id"), "id").collect()]
+    for size in (1, 300, 501):
+        wanted = [sorted(h for h in hashes if h[0] == label)[:size] for label in ("few", "many")]
+        assert sorted(tuple(row) for row in sample(rows, "label", size).select("label", F.xxhash64("id"), "id").collect()) == wanted[0] + wanted[1]
+    assert sample(rows.limit(0), "label", 5).count() == 0
