@@ -33,13 +33,14 @@ def sample(rows: DataFrame, group: str, size: int, key: str = "id", ranges_bits:
 
     Rows are first counted by range of hashes.  So only ``size`` rows of a
     group and those of one more range are ever sorted together, however many it has.
+    Groups are labels, hundreds at most: one row for each goes to every task.
     """
     order = F.xxhash64(key)
     part = F.shiftright(order, 64 - ranges_bits)
     counts = rows.groupBy(group, part.alias("_part")).agg(F.count("*").alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_part")) - F.col("_rows")
     needed = counts.withColumn("_before", before).where(F.col("_before") < size).groupBy(group).agg(F.max("_part").alias("_last"))
-    near = rows.join(needed, group).where(part <= F.col("_last"))
+    near = rows.join(F.broadcast(needed), group).where(part <= F.col("_last"))
     turn = F.row_number().over(Window.partitionBy(group).orderBy(order, key))
     return near.withColumn("_turn", turn).where(F.col("_turn") <= size).select(*rows.columns)
 
