@@ -18,7 +18,7 @@ from gridlens.llm.tables import read, written
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus has labels for; empty texts and those far from every language go."""
     model = language.fit_languages(docs)
-    return language.identify(docs, model, reject_below=0.05).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

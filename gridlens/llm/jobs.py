@@ -24,7 +24,7 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document; one in four is held out from learning."""
     documents = read(spark, root, "documents", "doc_id", "text", "lang")
     held_out = share("doc_id", 4) == 2
-    model = language.fit_languages(documents.where(~held_out))
+    model = language.fit_languages(documents.where(~held_out), quantile=None)
     return language.identify(documents, model, reject_below=0).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

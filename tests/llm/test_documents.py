@@ -166,6 +166,18 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language.identify(learned, language.fit_languages(nothing)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_without_labels_are_rejected(spark):
+    """Made-up languages over one alphabet, with some sounds in common."""
+    random.seed(11)
+    shared = ["an", "er", "in", "re"]
+    sounds = {"aa": ["the", "and", "ing", "ous", *shared], "bb": ["sch", "ung", "ein", "eit", *shared], "cc": ["cao", "nos", "que", "lho", *shared]}
+    rows = [(i, " ".join("".join(random.choices(sounds[lang], k=3)) for _ in range(random.randint(40, 200))), lang) for i, lang in enumerate(list(sounds) * 200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(texts.where("lang <> 'cc' and doc_id % 4 > 0"))
+    found = Counter((r.lang, r.lang_pred) for r in language.identify(texts, model).collect())
+    assert found["cc", "und"] >= 198 and found["aa", "aa"] >= 198 and found["bb", "bb"] >= 198
+
+
 def test_toxicity_of_held_out_texts(spark, nothing):
     random.seed(6)
     words = [f"word{i}" for i in range(300)]
