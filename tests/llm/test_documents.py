@@ -66,6 +66,12 @@ def test_a_copy_with_a_null_id_comes_last(spark):
     assert sorted((r.keep_id or -1, r.kept) for r in exact.mark_copies(rows).collect()) == [(-1, True), (7, False), (7, True)]
 
 
+def test_repeated_rows_leave_one(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "ab"), (None, "c"), (None, "c"), (2, "d"), (None, None), (None, "")], "doc_id long, text string")
+    left = [(r.doc_id, r.text or "") for r in exact.drop_copies(rows).collect()]
+    assert sorted(left, key=str) == [(1, "a b"), (2, "d"), (None, ""), (None, "c")]
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80), (2, 50)])
 def test_near_copies_find_every_link(documents, texts, width, percent):
     def runs(text):
