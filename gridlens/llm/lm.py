@@ -29,6 +29,9 @@ COMMON_WORDS = 1 << 19
 SMOOTHING = 0.1
 WINDOW = 32
 
+#: Every training document takes part in one of so many rounds; after each, the weights that the tasks reached are averaged.
+ROUNDS = 3
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending class of each word, and the first word of each text."""
@@ -147,16 +150,18 @@ class Recurrent:
             slopes["state"] += before.T @ through
             carried = carried * held + through @ self.weights["state"].T
         slopes["inputs"] = np.zeros_like(self.weights["inputs"])
-        np.add.at(slopes["inputs"], inputs.reshape(-1), given.reshape(-1, 3 * HIDDEN))
+        order = np.argsort(inputs, axis=None, kind="stable")
+        used, first = np.unique(inputs.reshape(-1)[order], return_index=True)
+        slopes["inputs"][used] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
         return {name: slope / targets.size for name, slope in slopes.items()}, after, loss
 
     def train(self, tokens: np.ndarray, streams: int = 64, steps: int = 320, rate: float = 0.01) -> None:
-        """About ``steps`` Adam steps in whole passes over the tokens, read as ``streams`` parallel sequences whose state is carried on."""
-        length = (len(tokens) - 1) // streams
-        if length < 1:
+        """About ``steps`` Adam steps in whole passes over the tokens, read as ``streams`` parallel sequences whose state is carried on; the last one is filled up from the start."""
+        if len(tokens) < 2:
             return
-        before = tokens[: length * streams].reshape(streams, length).T
-        after = tokens[1 : length * streams + 1].reshape(streams, length).T
+        length = -(-(len(tokens) - 1) // streams)
+        before = np.resize(tokens[:-1], (streams, length)).T
+        after = np.resize(tokens[1:], (streams, length)).T
         means = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
         windows = -(-length // WINDOW)
         passes = -(-steps // windows)
@@ -198,6 +203,45 @@ def _train_sample(vocabulary):
     return train
 
 
+def _train_part(vocabulary, weights: dict[str, np.ndarray], group_bytes: int = 1 << 23):
+    """One pass from common weights over all documents of a task; returns each row of the weights and how many tokens shaped it."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = Recurrent({name: w.copy() for name, w in weights.items()}), np.zeros(END + 1, np.int64)
+        for batch in slices(batches, size=group_bytes):
+            words, endings, first = _words(batch["text"])
+            tokens = np.concatenate([[END], np.insert(_token_ids(words, endings, vocabulary.value)[0], first[1:], END)]).astype(np.int64)
+            model.train(tokens, streams=int(np.clip(len(tokens) // (64 * WINDOW), 8, 256)), steps=1, rate=0.005)
+            seen += np.bincount(tokens, minlength=END + 1)
+        in_class = seen[:FREQUENT].reshape(WORDS_IN_CLASS, WORD_CLASSES).sum(axis=0)
+        times = np.concatenate([{"inputs": seen, "words": in_class}.get(name, np.full(len(w), seen.sum())) for name, w in weights.items()])
+        rows = pa.array([row.tobytes() for w in model.weights.values() for row in w], pa.binary())
+        yield pa.record_batch({"place": pa.array(np.arange(len(times), dtype=np.int32)), "times": pa.array(times), "values": rows}).filter(pa.array(times > 0))
+
+    return train
+
+
+def _average(table: pa.Table) -> pa.Table:
+    """One row of the weights, averaged over the tasks by the tokens that shaped it."""
+    rows = np.stack([np.frombuffer(v, np.float32) for v in table["values"].to_pylist()])
+    return pa.table({"place": table["place"][:1], "values": pa.array([np.average(rows, axis=0, weights=table["times"].to_numpy()).astype(np.float32).tobytes()], pa.binary())})
+
+
+def _train_all(learned: DataFrame, vocabulary, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The weights after every document has been learned from once, each task working on its own part."""
+    turn = F.pmod(F.xxhash64("id", "text"), F.lit(ROUNDS))
+    for number in range(ROUNDS):
+        parts = learned.where(turn == number).select("text").mapInArrow(_train_part(vocabulary, weights), "place int, times long, values binary")
+        averaged = {row.place: row["values"] for row in parts.groupBy("place").applyInArrow(_average, "place int, values binary").collect()}
+        weights, first = {name: w.copy() for name, w in weights.items()}, 0
+        for w in weights.values():
+            for row in range(len(w)):
+                if first + row in averaged:
+                    w[row] = np.frombuffer(averaged[first + row], np.float32).reshape(w[row].shape)
+            first += len(w)
+    return weights
+
+
 def _rare_words(shared):
     """The words of each document whose counts the tasks don't know, and how often they occur there."""
 
@@ -267,9 +311,10 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = 400
     """Log10 likelihood of every document under the model and under smoothed word counts.
 
     Words are what white space separates, with A-Z in lower case; a document
-    is its words and one end token.  Counts come from all of ``training``, the
-    weights of the recurrent part from ``sample`` of its documents, chosen by
-    a hash of the id.
+    is its words and one end token.  Counts come from all of ``training``, and
+    so do the weights of the recurrent part: they start from a fit on
+    ``sample`` of its documents, chosen by a hash of the id; then every task
+    learns from all of its documents, and the tasks' weights are averaged.
 
     Returns per id ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (by counts) and ``score``.  A null text
@@ -306,6 +351,8 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = 400
     fitted = few.coalesce(1).mapInArrow(_train_sample(shared), "name string, values binary").collect()
     shapes = {name: w.shape for name, w in Recurrent().weights.items()}
     weights = {row.name: np.frombuffer(row["values"], "<f4").reshape(shapes[row.name]) for row in fitted} or None
+    if weights and ends:
+        weights = _train_all(learned, shared, weights)
 
     kind = rows.schema["id"].dataType.simpleString()
     rare = rows.mapInArrow(_rare_words(shared), f"id {kind}, word long, here long").join(counts.where(F.col("times") < (least or 1 << 62)), "word", "left")

@@ -235,6 +235,16 @@ def test_likelihoods_beat_word_counts(spark, documents, nothing):
     assert lm.score_documents(nothing, nothing).count() == 0 and lm.score_documents(texts, nothing).count() == 201
 
 
+def test_word_order_is_learned_from_all_documents(spark):
+    """The first few documents have none of the rarer texts, whose word order is still learned."""
+    random.seed(12)
+    common, rare = (lambda: random.choice(["red green blue", "one two three"])), (lambda: random.choice(["eins zwei drei vier", "rot blau grau gelb"]))
+    rows = spark.range(3000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    texts = spark.createDataFrame([(key, " ".join((rare if place > 10 and place % 10 == 0 else common)() for _ in range(60))) for place, key in enumerate(rows)], "doc_id long, text string")
+    found = lm.score_documents(texts, texts, sample=8).join(texts, "doc_id").where("text rlike 'eins|rot'").agg(F.avg("score"), F.avg("base_score")).first()
+    assert found[0] > 0.6 * found[1]
+
+
 def test_samples_take_the_lowest_hashes(spark):
     rows = spark.range(5000).selectExpr("id", "case when id % 10 = 0 then 'few' when id % 7 > 0 then 'many' end as label").unionByName(spark.createDataFrame([(1, "many")] * 3, "id long, label string"))
     hashes = [tuple(row) for row in rows.where("label is not null").select("label", F.xxhash64("id"), "id").collect()]
