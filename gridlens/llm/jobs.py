@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, exact, jaccard, language, lm, packing, pii, repeats, secrets, toxicity
+from gridlens.llm import audit, centroids, decontaminate, exact, jaccard, language, lm, packing, pii, repeats, secrets, simhash, toxicity
 from gridlens.llm.tables import listed, read, share
 
 
@@ -95,3 +95,21 @@ def likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = share("doc_id", 10) == 0
     found = lm.score_documents(documents, documents.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings in 40 clusters, with exact whole-number distances."""
+    return centroids.cluster_vectors(read(spark, root, "embeddings", "vec_id", "embedding"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints of runs of four words differ in at most four bits."""
+    return simhash.near_copies(read(spark, root, "documents", "doc_id", "text"), width=4)
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per language, with the good and toxic documents lost."""
+    checked = audit.check_documents(read(spark, root, "documents", "doc_id", "text", "lang"))
+    labels = read(spark, root, "labels", "doc_id", "quality", "toxic").groupBy(F.col("doc_id").alias("id"))
+    kinds = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return audit.audit_filters(checked.join(kinds, "id", "left"), "ABCDE", ("good", "toxic"))
