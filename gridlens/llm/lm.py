@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.arrays import BETWEEN_SPACES, hash_words, slices, text_bytes, word_spans
 from gridlens.llm.tables import saved
 
-WORD_CLASSES, WORDS_IN_CLASS, ENDINGS, HIDDEN = 32, 32, 64, 32
+WORD_CLASSES, WORDS_IN_CLASS, ENDINGS, HIDDEN = 32, 32, 32, 16
 FREQUENT = WORD_CLASSES * WORDS_IN_CLASS
 CLASSES = WORD_CLASSES + ENDINGS + 1  # the last is the end of a document
 END = FREQUENT + ENDINGS  # as an input, it also begins a document
@@ -75,18 +75,34 @@ class Recurrent:
             "words": np.zeros((WORD_CLASSES, HIDDEN + 1, WORDS_IN_CLASS), np.float32),
         }
 
-    def steps(self, inputs: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The state before each of the next words, and after the last; ``inputs`` has one row per step.  ``keep`` gathers what training needs."""
-        gates, recurrent = self.weights["inputs"][inputs], self.weights["state"]
-        states = np.empty((*inputs.shape, HIDDEN), np.float32)
-        for step, given in enumerate(gates):
-            own = state @ recurrent
-            opened = 0.5 * np.tanh(0.5 * (given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])) + 0.5
-            held, reset = opened[:, :HIDDEN], opened[:, HIDDEN:]
-            fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
+    def steps(self, inputs: np.ndarray, state: np.ndarray, keep: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each of the next words, and after the last.
+
+        ``inputs`` has one row per step and one column per sequence, and so have
+        states, which makes every operation run along the sequences.  ``keep``
+        receives what training needs.
+        """
+        gates, recurrent = self.weights["inputs"].T.copy(), self.weights["state"].T.copy()
+        gates[: 2 * HIDDEN] *= 0.5  # half the input of tanh gives the logistic curve
+        recurrent[: 2 * HIDDEN] *= 0.5
+        gates = gates[:, inputs]
+        states = np.empty((len(inputs), *state.shape), gates.dtype)
+        if keep is not None:
+            keep |= {"before": np.empty_like(states), "own": np.empty_like(states), "opened": np.empty((len(inputs), 2 * HIDDEN, state.shape[1]), gates.dtype), "fresh": np.empty_like(states)}
+        for step in range(len(inputs)):
+            given, own = gates[:, step], recurrent @ state
+            opened = np.tanh(given[: 2 * HIDDEN] + own[: 2 * HIDDEN])
+            opened *= 0.5
+            opened += 0.5
+            held, own = opened[:HIDDEN], own[2 * HIDDEN :]
+            fresh = opened[HIDDEN:] * own
+            fresh += given[2 * HIDDEN :]
+            np.tanh(fresh, out=fresh)
             if keep is not None:
-                keep.append((state, own[:, 2 * HIDDEN :], held, reset, fresh))
-            state = fresh + held * (state - fresh)
+                keep["before"][step], keep["own"][step], keep["opened"][step], keep["fresh"][step] = state, own, opened, fresh
+            state = state - fresh
+            state *= held
+            state += fresh
             states[step] = state
         return states, state
 
@@ -95,64 +111,86 @@ class Recurrent:
 
         ``gradient`` receives the slopes of the summed loss, under ``states`` those of the states.
         """
-        inputs = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
-        rows = np.arange(len(targets))
-        classes = np.where(targets < FREQUENT, targets % WORD_CLASSES, targets - FREQUENT + WORD_CLASSES)
-        scores = inputs @ self.weights["classes"]
-        scores -= scores.max(axis=1, keepdims=True)
-        shares = np.exp(scores)
-        total = shares.sum(axis=1)
-        chances = scores[rows, classes] - np.log(total)
+        classes = np.where(targets < FREQUENT, targets % WORD_CLASSES, targets - FREQUENT + WORD_CLASSES).astype(np.int16)
+        order = np.argsort(classes, kind="stable")  # sorted once, each class is a slice
+        classes, words = classes[order], targets[order] // WORD_CLASSES
+        inputs = np.ones((len(states), HIDDEN + 1), states.dtype)
+        inputs[:, :HIDDEN] = states[order]
+        slopes = np.empty_like(inputs) if gradient is not None else None
+        weights = self.weights["classes"]
+        # States lie between -1 and 1, so small weights can't make a score too large for exp.
+        steady = all(np.abs(self.weights[name]).sum(axis=-2).max() < 80 for name in ("classes", "words"))
+
+        def softmax(given: np.ndarray, weights: np.ndarray, chosen: np.ndarray, slope: np.ndarray | None) -> np.ndarray:
+            """Log chances of the chosen columns; ``slope`` gains the slopes of the inputs, and the weights' own are returned too."""
+            scores = given @ weights
+            if not steady:
+                scores -= scores.max(axis=1, keepdims=True)
+            places = np.arange(len(chosen)) * scores.shape[1] + chosen
+            found = scores.ravel()[places]
+            np.exp(scores, out=scores)
+            total = scores @ np.ones(scores.shape[1], scores.dtype)
+            found -= np.log(total)
+            if slope is None:
+                return found, None
+            scores *= (1 / total)[:, None]
+            scores.ravel()[places] -= 1
+            slope += scores @ weights.T
+            return found, given.T @ scores
+
         if gradient is not None:
-            shares /= total[:, None]
-            shares[rows, classes] -= 1
-            gradient["classes"] = inputs.T @ shares
-            slopes = shares @ self.weights["classes"].T
+            slopes[:] = 0
             gradient["words"] = np.zeros_like(self.weights["words"])
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(WORD_CLASSES + 1))
+            gradient["classes"] = np.zeros_like(weights)
+        chances = np.empty(len(states), states.dtype)
+        for begin in range(0, len(states), 2048):  # so that scores stay in the processor's cache
+            part = slice(begin, begin + 2048)
+            chances[part], slope = softmax(inputs[part], weights, classes[part], None if slopes is None else slopes[part])
+            if gradient is not None:
+                gradient["classes"] += slope
+        bounds = np.searchsorted(classes, np.arange(WORD_CLASSES + 1))
         for label in range(WORD_CLASSES):
-            own = order[bounds[label] : bounds[label + 1]]
-            if len(own):
-                word = targets[own] // WORD_CLASSES
-                scores = inputs[own] @ self.weights["words"][label]
-                scores -= scores.max(axis=1, keepdims=True)
-                shares = np.exp(scores)
-                total = shares.sum(axis=1)
-                chances[own] += scores[np.arange(len(own)), word] - np.log(total)
+            part = slice(bounds[label], bounds[label + 1])
+            if part.start < part.stop:
+                found, slope = softmax(inputs[part], self.weights["words"][label], words[part], None if slopes is None else slopes[part])
+                chances[part] += found
                 if gradient is not None:
-                    shares /= total[:, None]
-                    shares[np.arange(len(own)), word] -= 1
-                    gradient["words"][label] = inputs[own].T @ shares
-                    slopes[own] += shares @ self.weights["words"][label].T
+                    gradient["words"][label] = slope
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
         if gradient is not None:
-            gradient["states"] = slopes[:, :HIDDEN]
-        return chances
+            gradient["states"] = slopes[back, :HIDDEN]
+        return chances[back]
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
         """Slopes of the mean loss of one window by backpropagation that stops at its start; also the state after it and the loss."""
-        kept: list = []
+        kept: dict[str, np.ndarray] = {}
         states, after = self.steps(inputs, state, kept)
         slopes: dict[str, np.ndarray] = {}
-        loss = -float(self.log_chances(states.reshape(-1, HIDDEN), targets.reshape(-1), slopes).mean())
-        by_state = slopes.pop("states").reshape(states.shape)
+        loss = -float(self.log_chances(states.transpose(0, 2, 1).reshape(-1, HIDDEN), targets.reshape(-1), slopes).mean())
+        by_state = slopes.pop("states").reshape(*inputs.shape, HIDDEN).transpose(0, 2, 1)
+        before, fresh, held, reset = kept["before"], kept["fresh"], kept["opened"][:, :HIDDEN], kept["opened"][:, HIDDEN:]
+        to_fresh = (1 - held) * (1 - fresh * fresh)
+        to_held = (before - fresh) * held * (1 - held)
+        to_reset = kept["own"] * reset * (1 - reset)
+        given = np.empty((len(inputs), 3 * HIDDEN, inputs.shape[1]), states.dtype)
         slopes["state"] = np.zeros_like(self.weights["state"])
-        given = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
         carried = np.zeros_like(state)
         for step in range(len(inputs) - 1, -1, -1):
-            before, own, held, reset, fresh = kept[step]
-            carried = carried + by_state[step]
-            to_fresh = carried * (1 - held) * (1 - fresh * fresh)
-            to_held = carried * (before - fresh) * held * (1 - held)
-            to_reset = to_fresh * own * reset * (1 - reset)
-            through = np.concatenate([to_held, to_reset, to_fresh * reset], axis=1)
-            given[step] = np.concatenate([to_held, to_reset, to_fresh], axis=1)
-            slopes["state"] += before.T @ through
-            carried = carried * held + through @ self.weights["state"].T
+            carried += by_state[step]
+            own = given[step]
+            np.multiply(carried, to_held[step], out=own[:HIDDEN])
+            np.multiply(carried, to_fresh[step], out=own[2 * HIDDEN :])
+            np.multiply(own[2 * HIDDEN :], to_reset[step], out=own[HIDDEN : 2 * HIDDEN])
+            through = own.copy()
+            through[2 * HIDDEN :] *= reset[step]
+            slopes["state"] += before[step] @ through.T
+            carried *= held[step]
+            carried += self.weights["state"] @ through
         slopes["inputs"] = np.zeros_like(self.weights["inputs"])
-        order = np.argsort(inputs, axis=None, kind="stable")
+        order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
         used, first = np.unique(inputs.reshape(-1)[order], return_index=True)
-        slopes["inputs"][used] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
+        slopes["inputs"][used] = np.add.reduceat(given.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order], first)
         return {name: slope / targets.size for name, slope in slopes.items()}, after, loss
 
     def train(self, tokens: np.ndarray, streams: int = 64, steps: int = 320, rate: float = 0.01) -> None:
@@ -167,11 +205,11 @@ class Recurrent:
         passes = -(-steps // windows)
         turn, turns = 0, passes * windows
         for _ in range(passes):
-            state = np.zeros((streams, HIDDEN), np.float32)
+            state = np.zeros((HIDDEN, streams), np.float32)
             for at in range(0, length, WINDOW):
                 turn += 1
                 slopes, state, _ = self.gradients(before[at : at + WINDOW], after[at : at + WINDOW], state)
-                pace = rate * (1 - turn / (turns + 1)) * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
+                pace = rate * (1 - turn / (turns + 1)) * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
                 for name, slope in slopes.items():
                     first, second = means[name]
                     first += 0.1 * (slope - first)
@@ -179,23 +217,39 @@ class Recurrent:
                     self.weights[name] -= pace * first / (np.sqrt(second) + 1e-8)
 
 
-def _token_ids(words: np.ndarray, endings: np.ndarray, vocabulary: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's token and its count in the corpus; -1 where a task doesn't know the count."""
-    known = vocabulary["words"]
+def _lookup(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word belongs in a sorted list, and whether it is there."""
     if not len(known):
-        return FREQUENT + endings, np.full(len(words), -1)
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
     place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    found = known[place] == words
-    token = np.where(found, vocabulary["token"][place], -1)
-    return np.where(token >= 0, token, FREQUENT + endings), np.where(found, vocabulary["times"][place], -1)
+    return place, known[place] == words
+
+
+def _token_ids(words: np.ndarray, endings: np.ndarray, vocabulary: dict, counted: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each word's token and, if asked for, its count in the corpus; -1 where a task doesn't know the count."""
+    place, frequent = _lookup(words, vocabulary["frequent"])
+    tokens, times = FREQUENT + endings, None
+    tokens[frequent] = vocabulary["token"][place[frequent]]
+    if counted:  # most words are frequent, and few are looked up in the long list
+        times = np.full(len(words), -1)
+        times[frequent] = vocabulary["frequent_times"][place[frequent]]
+        rest = np.flatnonzero(~frequent)
+        place, found = _lookup(words[rest], vocabulary["words"])
+        times[rest[found]] = vocabulary["times"][place[found]]
+    return tokens, times
+
+
+def _training_tokens(texts: pa.Array, vocabulary: dict) -> np.ndarray:
+    """The tokens of all texts in a row, each ended by END."""
+    words, endings, first = _words(texts)
+    return np.insert(_token_ids(words, endings, vocabulary, counted=False)[0], first[1:], END)
 
 
 def _train_sample(vocabulary):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts = list(batches), []
         for batch in slices(iter(pa.Table.from_batches(held).sort_by("key").to_batches())) if held else ():
-            words, endings, first = _words(batch["text"])
-            parts.append(np.insert(_token_ids(words, endings, vocabulary.value)[0], first[1:], END))
+            parts.append(_training_tokens(batch["text"], vocabulary.value))
         model = Recurrent()
         model.train(np.concatenate([[END], *parts]).astype(np.int64))
         yield pa.record_batch({"name": list(model.weights), "values": pa.array([w.astype("<f4").tobytes() for w in model.weights.values()], pa.binary())})
@@ -209,8 +263,7 @@ def _train_part(vocabulary, weights: dict[str, np.ndarray], group_bytes: int = 1
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = Recurrent({name: w.copy() for name, w in weights.items()}), np.zeros(END + 1, np.int64)
         for batch in slices(batches, size=group_bytes):
-            words, endings, first = _words(batch["text"])
-            tokens = np.concatenate([[END], np.insert(_token_ids(words, endings, vocabulary.value)[0], first[1:], END)]).astype(np.int64)
+            tokens = np.concatenate([[END], _training_tokens(batch["text"], vocabulary.value)]).astype(np.int64)
             model.train(tokens, streams=int(np.clip(len(tokens) // (64 * WINDOW), 8, 256)), steps=1, rate=0.005)
             seen += np.bincount(tokens, minlength=END + 1)
         in_class = seen[:FREQUENT].reshape(WORDS_IN_CLASS, WORD_CLASSES).sum(axis=0)
@@ -246,11 +299,10 @@ def _rare_words(shared):
     """The words of each document whose counts the tasks don't know, and how often they occur there."""
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["words"]
         for batch in slices(batches):
-            words, _, first = _words(batch["text"])
+            words, endings, first = _words(batch["text"])
             rows = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            rare = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] != words) if len(known) else np.arange(len(words))
+            rare = np.flatnonzero(_token_ids(words, endings, shared.value)[1] < 0)
             order = rare[np.lexsort((words[rare], rows[rare]))]
             new = np.flatnonzero(np.diff(words[order], prepend=0) | np.diff(rows[order], prepend=-1))
             yield pa.record_batch({"id": batch["id"].take(pa.array(rows[order[new]])), "word": pa.array(words[order[new]]), "here": pa.array(np.diff(np.append(new, len(order))))})
@@ -290,17 +342,17 @@ def _sequence_chances(model: Recurrent, tokens: np.ndarray, first: np.ndarray) -
     order = np.argsort(-size, kind="stable")
     begins, size = first[:-1][order], size[order]
     totals = np.zeros(len(size))
-    state = np.zeros((len(size), HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, len(size)), np.float32)
     at = 0
     while at < size[0]:
         running = int(np.searchsorted(-size, -at, "left"))  # documents longer than at
-        steps = min(WINDOW, int(size[0]) - at)
+        steps = min(max(WINDOW * 256 // running, 1), WINDOW, int(size[0]) - at)  # as many words at once as stay in the processor's cache
         places = begins[:running] + np.arange(at, at + steps)[:, None]
         inside = np.arange(at, at + steps)[:, None] < size[:running]
         targets = tokens[np.where(inside, places, 0)]
         before = np.where(inside & (np.arange(at, at + steps)[:, None] > 0), tokens[np.where(inside, places - 1, 0)], END)
-        states, state = model.steps(before, state[:running])
-        totals[:running] += np.bincount(np.nonzero(inside)[1], model.log_chances(states[inside], targets[inside]), running)
+        states, state = model.steps(before, state[:, :running])
+        totals[:running] += np.bincount(np.nonzero(inside)[1], model.log_chances(states.transpose(0, 2, 1)[inside], targets[inside]), running)
         at += steps
     result = np.empty(len(size))
     result[order] = totals
@@ -333,17 +385,18 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = 400
             break
         least = row["times"]
     common = counts.where(F.col("times") >= (least or 1 << 62)).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
-    rank = np.arange(common.num_rows)
-    token = np.where(rank < FREQUENT, rank, -1)
-    words, order = common["word"].to_numpy(), np.argsort(common["word"].to_numpy())
+    words, times = common["word"].to_numpy(), common["times"].to_numpy()
+    top, order = np.argsort(words[:FREQUENT]), np.argsort(words)
     totals = np.zeros((2, ENDINGS))
     for row in counts.groupBy("ending").agg(F.sum("times"), F.count("*")).collect():
         totals[:, row[0]] = row[1:]
     train_tokens, distinct = int(totals[0].sum()) + ends, int(totals[1].sum()) + (ends > 0)
-    top = common.slice(0, FREQUENT)
-    np.subtract.at(totals[0], top["ending"].to_numpy(), top["times"].to_numpy())
-    np.subtract.at(totals[1], top["ending"].to_numpy(), 1)
-    vocabulary = {"words": words[order], "token": token[order], "times": common["times"].to_numpy()[order], "ending_total": np.log10(totals[0] + SMOOTHING * (totals[1] + 1)), "ends": ends}
+    np.subtract.at(totals[0], common["ending"].to_numpy()[:FREQUENT], times[:FREQUENT])
+    np.subtract.at(totals[1], common["ending"].to_numpy()[:FREQUENT], 1)
+    vocabulary = {
+        "frequent": words[top], "token": top, "frequent_times": times[top], "words": words[order], "times": times[order],
+        "ending_total": np.log10(totals[0] + SMOOTHING * (totals[1] + 1)), "ends": ends,
+    }
     shared = context.broadcast(vocabulary)
 
     chosen = learned.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)

@@ -172,6 +172,21 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language.identify(learned, language.fit_languages(nothing)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_vectors_of_many_short_texts_stay_small(spark):
+    """Ten thousand short texts are no more than a slice by their bytes, but their vectors would take hundreds of megabytes."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    batch = pa.record_batch({"text": ["a few short words"] * 10_000})
+    tracemalloc.start()
+    counted = list(language._document_counts(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted[0]["documents"][0].as_py() == 10_000 and most < 40_000_000 and np.max(counted[0]["documents"].to_numpy()[1:]) >= 10_000
+
+
 def test_languages_without_labels_are_rejected(spark):
     """Made-up languages over one alphabet, with some sounds in common."""
     random.seed(11)
@@ -216,9 +231,9 @@ def test_model_gradients_match_finite_differences():
     model = lm.Recurrent()
     model.weights = {name: random_.normal(0, 0.3, w.shape) for name, w in model.weights.items()}
     inputs, targets = random_.integers(0, lm.END, (6, 3)), random_.integers(0, lm.END, (6, 3))
-    state = np.zeros((3, lm.HIDDEN))
+    state = np.zeros((lm.HIDDEN, 3))
     slopes, _, _ = model.gradients(inputs, targets, state)
-    for name, place in (("state", (3, 5)), ("inputs", (int(inputs[1, 1]), 40)), ("classes", (4, 7)), ("words", (int(targets[0, 0]) % lm.WORD_CLASSES, 2, 3))):
+    for name, place in (("state", (3, 5)), ("inputs", (int(inputs[1, 1]), 2 * lm.HIDDEN + 3)), ("classes", (4, 7)), ("words", (int(targets[0, 0]) % lm.WORD_CLASSES, 2, 3))):
         changed = []
         for step in (1e-3, -1e-3):
             model.weights[name][place] += step
@@ -235,6 +250,20 @@ def test_likelihoods_beat_word_counts(spark, documents, nothing):
     assert lm.score_documents(nothing, nothing).count() == 0 and lm.score_documents(texts, nothing).count() == 201
 
 
+def test_word_counts_match_plain_counting(spark, documents, texts):
+    from math import log10
+
+    words = {k: re.findall(BLANK, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for k, t in texts.items()}
+    times = Counter(w for k, own in words.items() if k % 10 for w in own)
+    total, distinct = sum(times.values()), len(times)
+    found = {r.doc_id: r for r in lm.score_documents(documents, documents.where("doc_id % 10 <> 0")).collect()}
+    assert found.keys() == words.keys()
+    for key, own in words.items():
+        row = found[key]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(times[w] > 0 for w in own), total)
+        assert row.base_score == pytest.approx(sum(log10((times[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own))
+
+
 def test_word_order_is_learned_from_all_documents(spark):
     """The first few documents have none of the rarer texts, whose word order is still learned."""
     random.seed(12)
