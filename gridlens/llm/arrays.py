@@ -32,8 +32,8 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``size`` bytes of ``column``, and one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``size`` bytes of ``column`` and at most ``rows`` rows, and one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -41,7 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         begin = 0
         while begin < batch.num_rows:
             before = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
+            end = max(begin + 1, min(begin + rows, int(np.searchsorted(ends, before + size, "right"))))
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -16,6 +16,9 @@ from gridlens.llm.tables import sample, saved
 DIMENSIONS = 4096
 UNKNOWN = "und"
 
+#: Texts whose vectors are made at once: each takes DIMENSIONS numbers, however short it is.
+ROWS = 256
+
 #: Texts are compared with labelled ones of their length, in powers of two; fewer than so many are joined by those of the nearest lengths.
 LENGTHS, ENOUGH = 32, 100
 
@@ -41,12 +44,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     buckets = (codes * np.uint32(0x9E3779B1) >> np.uint32(20)).astype(np.int64)
     worded = codes != 0x202020
     counts = np.bincount(rows[worded] * DIMENSIONS + buckets[worded], minlength=len(texts) * DIMENSIONS)
-    return counts.reshape(len(texts), DIMENSIONS), lettered
+    return counts.astype(np.float32).reshape(len(texts), DIMENSIONS), lettered
 
 
 def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Unit vectors of dampened counts times the weight of each gram."""
-    vectors = np.log1p(counts.astype(np.float32)) * weights
+    vectors = np.log1p(counts) * weights
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -56,7 +59,7 @@ def _lengths(counts: np.ndarray) -> np.ndarray:
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, documents = np.zeros(DIMENSIONS, np.int64), 0
-    for batch in slices(batches):
+    for batch in slices(batches, rows=ROWS):
         counts, _ = _grams(batch["text"])
         total += np.count_nonzero(counts, axis=0)
         documents += batch.num_rows
@@ -68,7 +71,7 @@ def _cluster(weights: np.ndarray, clusters: int):
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("text")
-        vectors = _vectors(np.concatenate([_grams(b["text"])[0] for b in slices(iter(table.to_batches()))]), weights)
+        vectors = _vectors(np.concatenate([_grams(b["text"])[0] for b in slices(iter(table.to_batches()), rows=ROWS)]), weights)
         centroids = vectors[[0]]
         while len(centroids) < min(clusters, len(vectors)):  # start from texts far from those chosen
             centroids = np.vstack([centroids, vectors[np.argmin((vectors @ centroids.T).max(axis=1))]])
@@ -87,7 +90,7 @@ def _own_closeness(shared):
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, rows=ROWS):
             counts, lettered = _grams(batch["text"])
             own = np.array(batch["lang"].to_pylist(), object)[:, None] == np.array(model["langs"], object)
             closeness = np.where(own, _vectors(counts, model["weights"]) @ model["centroids"].T, 0)
@@ -156,7 +159,7 @@ def identify(documents: DataFrame, model: dict, reject_below: float = 0.9, text_
         fitted = shared.value
         names = np.array([*fitted["langs"], UNKNOWN], object)
         langs, scores = [], []
-        for batch in slices(iter([pa.record_batch({"text": texts})])):
+        for batch in slices(iter([pa.record_batch({"text": texts})]), rows=ROWS):
             counts, lettered = _grams(batch["text"])
             known, best, score = lettered & bool(fitted["langs"]), np.zeros(len(counts), np.int64), np.zeros(len(counts))
             if fitted["langs"]:

@@ -25,7 +25,7 @@ _SIGN &= ~_LETTER
 class PieceTokenizer:
     """Ids by piece in a hash table of fixed size, which starts anew when half full."""
 
-    def __init__(self, path: str, bits: int = 22):
+    def __init__(self, path: str, bits: int = 21):
         self.tokenizer = Tokenizer.from_file(path)
         # Words of a to z alone need no normalizing and no pattern to part them.
         plain = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
