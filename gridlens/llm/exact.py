@@ -49,9 +49,13 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each group of equal texts, with its own columns; of rows that share the id to keep, a longest.
 
-    The last step groups by the digest's bytes, not by the column joined on:
-    so each task first drops its own repeats, and Spark may still split the join.
+    Rows can only be left over where an id is repeated or null, so without
+    such ids the last step, which moves whole texts once more, is spared.  It
+    groups by the digest's bytes, not by the column joined on: so each task
+    first drops its own repeats, and Spark may still split the join.
     """
     kept = mark_copies(documents, id_column, text_column).where("kept")
+    if documents.groupBy(F.col(id_column).alias("id")).count().where("id is null or count > 1").isEmpty():
+        return kept.select(*documents.columns)
     longest = F.max_by(F.struct(*documents.columns), F.coalesce(F.char_length(F.col(text_column).cast("string")), F.lit(0)))
     return kept.groupBy(F.unhex("text_sha256")).agg(longest.alias("document")).select("document.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import BETWEEN_SPACES, hash_windows, hash_words, slices, text_bytes, within_rows, word_spans
 from gridlens.llm.graph import components
-from gridlens.llm.tables import saved
+from gridlens.llm.tables import saved, written
 
 #: Size of the table of token counts that orders tokens from rare to common.
 COUNTERS = 1 << 20
@@ -213,7 +213,10 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group of near copies, that with the smallest id, and all others; rows without an id stay."""
+    """One document of each group of near copies, that with the smallest id, and all others; rows without an id stay.
+
+    The ids to drop are written first: Spark then knows their size, and moves the texts only if the ids are too many for every task.
+    """
     found = near_copies(documents, width, percent, id_column, text_column)
     dropped = found.where(F.col("component_id") != F.col(id_column)).select(F.col(id_column).alias("_dropped"))
-    return documents.join(dropped, F.col(id_column).cast("long") == F.col("_dropped"), "left_anti")
+    return documents.join(written(dropped), F.col(id_column).cast("long") == F.col("_dropped"), "left_anti")
