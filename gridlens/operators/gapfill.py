@@ -127,6 +127,11 @@ def regularize(df: DataFrame, spec: SeriesSpec, min_points: int = 3) -> DataFram
     )
 
 
+def on_grid(df: DataFrame, spec: SeriesSpec, min_points: int = 3) -> DataFrame:
+    """The series on their regular grid; a frame that ``regularize`` made is used as it is."""
+    return df if {"_pos", "_step", "_t0", "_regular"} <= {*df.columns} else regularize(df, spec, min_points)
+
+
 def _anchors(spec: SeriesSpec, value: str, max_gap: int) -> tuple[Column, Column]:
     """Nearest observed (position, time, value) at or before and at or after each row, within ``max_gap`` rows."""
     w = _w(spec)
@@ -217,7 +222,7 @@ def _previous_period(spec: SeriesSpec, value: str, period_seconds: int) -> Colum
 
 def fill_previous_period(df: DataFrame, spec: SeriesSpec, value: str, options: FillOptions = FillOptions()) -> DataFrame:
     """Eligible NULL points take the observed value one period earlier, else the linear value, else stay NULL."""
-    grid = regularize(df, spec, options.min_points)
+    grid = on_grid(df, spec, options.min_points)
     d = _eligible_points(grid, spec, value, options.max_gap).withColumn("_prev", _previous_period(spec, value, options.period_seconds))
     candidate = F.coalesce(F.col("_prev"), _linear_from_anchors(spec))
     filled = F.col("_eligible") & candidate.isNotNull()
@@ -226,7 +231,7 @@ def fill_previous_period(df: DataFrame, spec: SeriesSpec, value: str, options: F
 
 def fill_seasonal_linear(df: DataFrame, spec: SeriesSpec, value: str, options: FillOptions = FillOptions(), weight: float = 0.7) -> DataFrame:
     """Eligible NULL points take ``weight * previous-period + (1 - weight) * linear``, or whichever exists."""
-    grid = regularize(df, spec, options.min_points)
+    grid = on_grid(df, spec, options.min_points)
     d = _eligible_points(grid, spec, value, options.max_gap).withColumn("_prev", _previous_period(spec, value, options.period_seconds))
     lin = _linear_from_anchors(spec)
     blend = F.when(F.col("_prev").isNotNull() & lin.isNotNull(), F.lit(weight) * F.col("_prev") + F.lit(1 - weight) * lin).otherwise(
@@ -242,7 +247,7 @@ def fill_slot_mean(df: DataFrame, spec: SeriesSpec, value: str, options: FillOpt
     The slot window partitions by (series, hour, weekday), which the series
     partitioning already satisfies, so it adds a sort but no shuffle.
     """
-    grid = regularize(df, spec, options.min_points)
+    grid = on_grid(df, spec, options.min_points)
     d = _eligible_points(grid, spec, value, options.max_gap)
     d = d.withColumn("_hr", F.hour(spec.time)).withColumn("_dow", F.dayofweek(spec.time))
     slot_w = Window.partitionBy(*spec.keys, "_hr", "_dow")
@@ -396,6 +401,46 @@ def holdout_fill(truth: DataFrame, spec: SeriesSpec, value: str, start: datetime
     return d
 
 
+def fault_grids(held: DataFrame, spec: SeriesSpec, value: str) -> DataFrame:
+    """The series of ``inject_holdout`` that take part, on their grids, once for each ``fault``.
+
+    ``value_gap`` sets the held-out values to NULL, ``timestamp_gap`` removes
+    their rows, which the grid then creates again.
+    """
+    faults = F.explode(F.when(F.col("_hold"), F.array(F.lit("value_gap"))).otherwise(F.array(F.lit("value_gap"), F.lit("timestamp_gap")))).alias("fault")
+    rows = held.where("_part").select(*spec.keys, spec.time, F.col("faulted").alias(value), faults)
+    return regularize(rows, SeriesSpec(spec.time, (*spec.keys, "fault"), (value,)))
+
+
+def compare_fills(held: DataFrame, filled: dict[str, DataFrame], spec: SeriesSpec, value: str, n: int, by: Sequence[str]) -> DataFrame:
+    """Errors of several fills at the same held-out points, pooled by the columns of ``by``, fault and method.
+
+    ``filled`` maps each method to its output over ``fault_grids``.
+    """
+    points = held.where("_part and _hold").select(*spec.keys, spec.time, F.col(value).alias("truth"))
+    points = points.select("*", F.explode(F.array(F.lit("value_gap"), F.lit("timestamp_gap"))).alias("fault"), F.lit(None).cast("double").alias("filled"))
+    methods = F.array(*map(F.lit, filled))
+    wanted = points.select("*", F.explode(methods).alias("method"))
+    keys = [*spec.keys, "fault", "method", spec.time]
+    found = None
+    for method, frame in filled.items():
+        own = frame.select(*spec.keys, "fault", F.lit(method).alias("method"), spec.time, F.lit(None).cast("double").alias("truth"), F.col(value).alias("filled"))
+        found = own if found is None else found.unionByName(own)
+    # A union and one grouping instead of a join: series keys may be NULL.
+    times = held.where("_part and _hold").agg(F.min(spec.time).alias("_lo"), F.max(spec.time).alias("_hi"))
+    near = found.crossJoin(F.broadcast(times)).where(F.col(spec.time).between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
+    both = near.unionByName(wanted).groupBy(*keys).agg(F.max("truth").alias("truth"), F.max("filled").alias("filled")).where("truth is not null")
+    error = F.col("filled") - F.col("truth")
+    return both.groupBy(*by, "fault", "method").agg(
+        (F.count("*") / n).cast("long").alias("series"),
+        F.count("filled").alias("compared"),
+        F.count_if(F.col("filled").isNull()).alias("unfilled"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.max(F.abs(error)).alias("max_error"),
+    )
+
+
 def score_holdout(filled: DataFrame, spec: SeriesSpec, n: int) -> DataFrame:
     """Per series: compared points, MAE, RMSE, max error, MAPE % and pass flag over the holdout points."""
     h = filled.where(F.col("_hold"))

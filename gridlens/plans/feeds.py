@@ -18,6 +18,7 @@ from gridlens.operators import market
 from gridlens.operators.revisions import dedupe
 from gridlens.session import ensure_utc
 from gridlens.sources.feeds import FEEDS, read_table
+from gridlens.sources.stored import StoredTable
 
 
 class Feeds:
@@ -28,6 +29,18 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def stored(self, name: str, folder: str) -> StoredTable:
+        """The feed's stored current table in ``folder``."""
+        feed = FEEDS[name]
+        return StoredTable(self.spark, f"{folder.rstrip('/')}/{name}", self.raw(name).schema, feed.keys, feed.time, feed.order)
+
+    def load_new(self, name: str, folder: str) -> StoredTable:
+        """Merge the rows published since the last load into the stored table."""
+        table = self.stored(name, folder)
+        mark, rows = table.watermark(), self.raw(name)
+        table.merge(rows if mark is None else rows.where(F.col(table.order) > F.lit(mark)))
+        return table
+
     def current(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Newest revision per natural key; ``columns`` projects before the de-duplication.
 

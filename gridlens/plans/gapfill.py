@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import gapfill
 from gridlens.operators.gapfill import FillOptions, SeriesSpec
 from gridlens.plans.feeds import Feeds
+from gridlens.session import stored_rows
 
 UTC = timezone.utc
 GENERATION = SeriesSpec("ts", ("map_code", "production_type"), ("generation_mw", "consumption_mw"))
@@ -89,6 +90,28 @@ def holdout_trace(spark: SparkSession, root: str) -> DataFrame:
     return gapfill.holdout_trace(_holdout(Feeds(spark, root)), GENERATION_MW, "generation_mw")
 
 
+def fill_method_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """All fill methods on the same known values, blanked or removed: their errors per production type.
+
+    The faulted series are put on their grids once and stored; every method
+    then fills these grids.
+    """
+    from gridlens.operators.donor import DonorOptions, fill_donor
+
+    value, spec = "generation_mw", GENERATION_MW
+    held = stored_rows(gapfill.inject_holdout(_linear_fill(Feeds(spark, root)).select(*spec.keys, "ts", value), spec, value, HOLDOUT_START, HOLDOUT_POINTS), "holdout")
+    grids, faulted = stored_rows(gapfill.fault_grids(held, spec, value), "fault-grids"), SeriesSpec("ts", (*spec.keys, "fault"), (value,))
+    filled = {
+        "linear": gapfill.linear_fill_column(grids, faulted, value, FillOptions().max_gap),
+        "previous_period": gapfill.fill_previous_period(grids, faulted, value),
+        "seasonal_linear": gapfill.fill_seasonal_linear(grids, faulted, value),
+        "slot_mean": gapfill.fill_slot_mean(grids, faulted, value),
+        "donor_match": fill_donor(grids, faulted, value, DonorOptions(refine=False)),
+        "donor_refined": fill_donor(grids, faulted, value, DonorOptions()),
+    }
+    return gapfill.compare_fills(held, filled, spec, value, HOLDOUT_POINTS, ["production_type"])
+
+
 def align_asof(
     spark: SparkSession,
     root: str,

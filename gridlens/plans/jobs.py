@@ -1,24 +1,30 @@
-"""Operational gap-fill jobs: artefact flags, the scheduled fill run, the streaming refill and the quality report."""
+"""Operational gap-fill jobs: artefact flags, the scheduled fill run, the streaming refill, the quality report and the hourly refresh."""
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from datetime import datetime, timedelta, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.artefacts import flag_artefacts as flag_artefact_runs
-from gridlens.operators.fill_jobs import FillTable, run_fill_job
+from gridlens.operators.fill_jobs import FillTable, read_metrics, read_runs, run_fill_job
 from gridlens.operators.gapfill import SeriesSpec
+from gridlens.plans import availability
 from gridlens.plans import gapfill as gapfill_plans
 from gridlens.plans.feeds import Feeds
-from gridlens.session import checkpoint_dir, ensure_utc
-from gridlens.sources.feeds import FEEDS, table_path
-from gridlens.streaming.refresh import read_filled, start_fill_refresh
+from gridlens.session import checkpoint_dir, work_folder
+from gridlens.sources.stored import read_or_empty
+from gridlens.streaming.packages import start_package_stream
+from gridlens.streaming.refresh import FillRefresh
 
 UTC = timezone.utc
-WATERMARK = datetime(2025, 11, 20, tzinfo=UTC)
+
+#: Feeds that the hourly refresh loads.
+HOURLY = ("load_rows", "generation_rows", "unit_generation", "res_forecast_rows", "price_rows", "flow_rows", "capacity_rows", "outage_rows")
+STEPS = "run_id string, step string, status string, detail string, finished_at timestamp"
 
 
 def flag_artefacts(spark: SparkSession, root: str) -> DataFrame:
@@ -27,76 +33,113 @@ def flag_artefacts(spark: SparkSession, root: str) -> DataFrame:
     return flag_artefact_runs(src, gapfill_plans.GENERATION_MW, "generation_mw")
 
 
-def _fill_tables(f: Feeds) -> list[FillTable]:
-    """The configured tables of the scheduled fill: generation per type, total load, unit output."""
+def _store(spark: SparkSession, root: str) -> str:
+    """The folder of the stored tables that belong to one folder of feeds; every run finds it again."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/store-{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
+def _run_id() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:6]}"
+
+
+def _fill_tables(f: Feeds, store: str) -> list[FillTable]:
+    """The tables of the scheduled fill: generation per type, total load, unit output."""
+
+    def zones(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("area_type_code") == "BZN")
+
     return [
-        FillTable(
-            "generation", SeriesSpec("ts", ("map_code", "production_type"), ("generation_mw",)), "generation_mw",
-            lambda: f.raw("generation_rows").where(F.col("area_type_code") == "BZN"),
-            lambda: f.generation_bzn,
-        ),
-        FillTable(
-            "load", SeriesSpec("ts", ("map_code", "dataset"), ("load_mw",)), "load_mw",
-            lambda: f.raw("load_rows").where(F.col("area_type_code") == "BZN"),
-            lambda: f.load_bzn,
-        ),
-        FillTable(
-            "unit_generation", SeriesSpec("ts", ("unit_code",), ("generation_mw",)), "generation_mw",
-            lambda: f.raw("unit_generation"),
-            lambda: f.current("unit_generation", ["generation_mw"]),
-        ),
+        FillTable("generation", f.stored("generation_rows", store), gapfill_plans.GENERATION_MW, "generation_mw", zones),
+        FillTable("load", f.stored("load_rows", store), SeriesSpec("ts", ("map_code", "dataset"), ("load_mw",)), "load_mw", zones),
+        FillTable("unit_generation", f.stored("unit_generation", store), SeriesSpec("ts", ("unit_code",), ("generation_mw",)), "generation_mw", lambda rows: rows),
     ]
 
 
-def gapfill_job(
-    spark: SparkSession,
-    root: str,
-    watermark: datetime = WATERMARK,
-    lookback: timedelta = timedelta(days=28),
-    out_dir: str | None = None,
-    run_id: str = "r1",
-) -> DataFrame:
-    """Scheduled donor-refined fill of the changed windows of generation, load and unit output; returns the run summary."""
-    f = Feeds(spark, root)
-    base = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/gapfill-{uuid.uuid4().hex}"
-    return run_fill_job(spark, _fill_tables(f), base, run_id, watermark, lookback)
+def gapfill_job(spark: SparkSession, root: str, store: str | None = None, lookback: timedelta = timedelta(days=28)) -> DataFrame:
+    """Load what was published since the last run and fill the gaps that it changes by the donor-refined method.
+
+    Fills, per-series metrics and the ledger of runs lie in ``store``, by
+    default a folder that belongs to ``root``; returns this run's rows of the
+    ledger, one for each table.
+    """
+    f, store = Feeds(spark, root), store or _store(spark, root)
+    for name in ("generation_rows", "load_rows", "unit_generation"):
+        f.load_new(name, store)
+    return run_fill_job(spark, _fill_tables(f, store), store, _run_id(), lookback)
+
+
+def fill_quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The latest stored fill run of each table that filled something, with what it filled, and the latest holdout errors of its method.
+
+    Reads what ``gapfill_job`` stored; only if it never ran, it runs first.
+    """
+    store = store or _store(spark, root)
+    if read_runs(spark, store).isEmpty():
+        gapfill_job(spark, root, store)
+    runs = read_runs(spark, store)
+    latest = runs.groupBy("table_name").agg(F.max_by(F.struct("status", "finished_at"), "finished_at").alias("latest"), F.max_by("run_id", F.when(F.col("status") == "ok", F.col("finished_at"))).alias("run_id"))
+    sums = [F.sum(c).alias(c) for c in ("created_gap_rows", "missing_before", "missing_after", "filled_values")]
+    metrics = read_metrics(spark, store).groupBy("run_id", "table_name", "value_column").agg(F.count("*").alias("series"), *sums)
+    errors = gapfill_plans.fill_method_benchmark(spark, root).where("method = 'donor_refined' and fault = 'value_gap' and compared > 0")
+    holdout = errors.agg(F.sum("compared").alias("holdout_points"), (F.sum(F.col("mae") * F.col("compared")) / F.sum("compared")).alias("holdout_mae"))
+    report = latest.join(metrics, ["run_id", "table_name"], "left").select(
+        "table_name", F.col("latest.status").alias("latest_status"), F.col("latest.finished_at").alias("latest_finished_at"), "run_id", "value_column", "series",
+        "created_gap_rows", "missing_before", "missing_after", "filled_values",
+    )
+    return report.join(holdout.withColumn("table_name", F.lit("generation")), "table_name", "left")
 
 
 def stream_fill_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Stream generation package rows; after each batch refill and replace the changed range; return the filled table."""
-    ensure_utc(spark)
-    base = work_dir or f"{checkpoint_dir(spark).rstrip('/')}/fill-stream-{uuid.uuid4().hex}"
-    schema = spark.read.parquet(table_path(root, "generation_rows")).schema
-    spec = gapfill_plans.GENERATION
+    base = work_dir or work_folder(spark, "fill-stream")
+    table = Feeds(spark, root).stored("generation_rows", base)
+    refresh = FillRefresh(table, base, gapfill_plans.GENERATION, lambda rows: rows.where(F.col("area_type_code") == "BZN"))
+    start_package_stream(root, table, f"{base}/checkpoint", "generation_rows*.parquet", after_merge=refresh.refresh).awaitTermination()
+    return refresh.read()
+
+
+def hourly_refresh(spark: SparkSession, root: str, since: datetime = datetime(2025, 12, 1, tzinfo=UTC), store: str | None = None) -> DataFrame:
+    """Load the rows of all feeds published after ``since``, refill gaps and rebuild the availability map, as one recorded run.
+
+    A store that is still empty first takes the rows up to ``since``; later
+    runs resume from the stored watermarks instead.  Each step is recorded in
+    ``store``/steps with its status, and a failed step doesn't stop the
+    others.  Returns what the load brought, one row for each feed.
+    """
+    f, store, run_id, steps, loaded = Feeds(spark, root), store or work_folder(spark, "store"), _run_id(), [], []
+
+    def step(name: str, work) -> None:
+        try:
+            work()
+            steps.append((run_id, name, "ok", None, datetime.now(UTC)))
+        except Exception as error:  # recorded below; the other steps still run
+            steps.append((run_id, name, "failed", str(error)[:500], datetime.now(UTC)))
+
+    def load(name: str) -> None:
+        table, rows = f.stored(name, store), f.raw(name)
+        if table.watermark() is None:
+            table.merge(rows.where(F.col(table.order) <= F.lit(since)))
+        batch = rows.where(F.col(table.order) > F.lit(table.watermark() or since))
+        about = table.compare(batch).first()
+        table.merge(batch)
+        loaded.append((name, about.batch_rows, about.inserted, about.updated, table.read().count(), about.changed_from, about.changed_to, table.watermark()))
+
+    def rebuild_map() -> None:
+        availability.availability_points(spark, root).write.mode("overwrite").parquet(f"{store}/availability_points")
+
+    for name in HOURLY:
+        step(f"load {name}", lambda: load(name))
+    step("fill gaps", lambda: run_fill_job(spark, _fill_tables(f, store), store, run_id))
+    step("availability map", rebuild_map)
+    spark.createDataFrame(steps, STEPS).coalesce(1).write.mode("append").parquet(f"{store}/steps")
+    return spark.createDataFrame(
+        loaded, "table_name string, batch_rows long, inserted long, updated long, stored_rows long, changed_from timestamp, changed_to timestamp, watermark timestamp"
+    )
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("area_type_code") == "BZN").select("ts", "map_code", "production_type", "generation_mw", "consumption_mw")
 
-    query = start_fill_refresh(
-        spark, root, "generation_rows*.parquet", schema, FEEDS["generation_rows"].keys,
-        f"{base}/table", f"{base}/filled", f"{base}/checkpoint", spec, prepare,
-    )
-    query.awaitTermination()
-    return read_filled(spark, f"{base}/filled", spec)
-
-
-def fill_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per value column of the linear fill run: series, filled and remaining missing values, and holdout errors."""
-    metrics = gapfill_plans.fill_metrics(spark, root)
-    per_column = metrics.groupBy("value_column").agg(
-        F.count(F.lit(1)).alias("series"),
-        F.count_if(F.col("status") == "ok").alias("series_filled"),
-        F.sum("filled_values").alias("filled_values"),
-        F.sum("missing_after").alias("missing_after"),
-    )
-    holdout = gapfill_plans.holdout_score(spark, root).agg(
-        F.count(F.lit(1)).alias("holdout_series"),
-        F.avg("mae").alias("holdout_mae"),
-        F.avg("rmse").alias("holdout_rmse"),
-        F.avg(F.col("passed").cast("double")).alias("holdout_pass_rate"),
-    ).withColumn("value_column", F.lit("generation_mw"))
-    report = per_column.join(holdout, "value_column", "left")
-    return report.select(F.lit(gapfill_plans.RUN_ID).alias("run_id"), F.lit("linear").alias("method"), "*")
+def read_steps(spark: SparkSession, store: str) -> DataFrame:
+    """The recorded steps of all hourly runs."""
+    return read_or_empty(spark, f"{store}/steps", STEPS)
 
 
 def _donor_filled(spark: SparkSession, root: str) -> DataFrame:

@@ -10,53 +10,55 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import revisions
 from gridlens.plans.feeds import Feeds
-from gridlens.session import checkpoint_dir
+from gridlens.session import checkpoint_dir, work_folder
 from gridlens.sources import extracts
 from gridlens.sources.feeds import FEEDS
 
 UTC = timezone.utc
 
 
-def _load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed read of the landed rows, whole-batch de-duplication and upsert into an (empty) target."""
-    f = Feeds(spark, root)
-    batch = f.raw(name)
-    target = spark.createDataFrame([], batch.schema)
-    feed = FEEDS[name]
-    return revisions.load_batch(target, batch, feed.keys, feed.order)
+def _load(spark: SparkSession, root: str, name: str, folder: str | None) -> DataFrame:
+    """Merge the landed rows into the feed's stored table, which keeps the update-time watermark, and read the table.
+
+    ``folder`` holds the stored tables; without one, a new folder under the
+    shared checkpoint folder does.
+    """
+    table = Feeds(spark, root).stored(name, folder or work_folder(spark, "tables"))
+    table.merge(Feeds(spark, root).raw(name))
+    return table.read()
 
 
-def load_price_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "price_rows")
+def load_price_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "price_rows", folder)
 
 
-def load_load_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "load_rows")
+def load_load_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "load_rows", folder)
 
 
-def load_generation_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "generation_rows")
+def load_generation_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "generation_rows", folder)
 
 
-def load_unit_generation_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "unit_generation")
+def load_unit_generation_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "unit_generation", folder)
 
 
-def load_res_forecast_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "res_forecast_rows")
+def load_res_forecast_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "res_forecast_rows", folder)
 
 
-def load_flow_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "flow_rows")
+def load_flow_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "flow_rows", folder)
 
 
-def load_capacity_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _load(spark, root, "capacity_rows")
+def load_capacity_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _load(spark, root, "capacity_rows", folder)
 
 
-def load_outage_packages(spark: SparkSession, root: str) -> DataFrame:
+def load_outage_packages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """All versions of every outage, one row per full natural key (versions as integers)."""
-    return _load(spark, root, "outage_rows")
+    return _load(spark, root, "outage_rows", folder)
 
 
 PRICE_KEYS = FEEDS["price_rows"].keys
@@ -90,15 +92,16 @@ def replace_window(
     area: str = "DE_LU",
     lo: datetime = datetime(2025, 11, 1, tzinfo=UTC),
     hi: datetime = datetime(2025, 11, 7, 23, 45, tzinfo=UTC),
+    folder: str | None = None,
 ) -> DataFrame:
-    """Replace one area's generation rows inside a closed range by a recomputed batch (doubled values)."""
-    target = Feeds(spark, root).current("generation_rows")
+    """Replace one area's generation rows inside a closed range by a recomputed batch (doubled values), in the months of the range alone."""
+    f = Feeds(spark, root)
+    table = f.stored("generation_rows", folder or work_folder(spark, "tables"))
+    table.merge(f.raw("generation_rows"))
     scope = F.col("map_code") == area
-    in_range = (F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi))
-    batch = target.where(scope & in_range & F.col("generation_mw").isNotNull()).withColumn(
-        "generation_mw", F.round(F.col("generation_mw") * 2, 2)
-    )
-    return revisions.replace_window(target, batch, scope, lo, hi)
+    rows = f.current("generation_rows").where(scope & F.col("ts").between(F.lit(lo), F.lit(hi)) & F.col("generation_mw").isNotNull())
+    table.replace_window(rows.withColumn("generation_mw", F.round(F.col("generation_mw") * 2, 2)), scope, lo, hi)
+    return table.read()
 
 
 def replace_scope(

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 MARKET_ZONE = "Europe/Berlin"
@@ -42,6 +43,18 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's tables in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def stored_rows(frame: DataFrame, name: str) -> DataFrame:
+    """The rows written once to a new folder of the shared checkpoint folder, and read from there."""
+    path = work_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -22,6 +22,7 @@ class Feed:
     name: str
     keys: tuple[str, ...]
     order: str = "update_time"
+    time: str = "ts"
 
 
 # Natural keys of the landed feeds.
@@ -38,8 +39,9 @@ FEEDS: dict[str, Feed] = {
         Feed(
             "outage_rows",
             ("instance_code", "version", "start_outage", "end_outage", "start_series", "end_series", "asset_code", "status", "type"),
+            time="start_outage",
         ),
-        Feed("weather_rows", ("location_id", "weather_model", "retrieved_at", "forecast_time"), order="retrieved_at"),
+        Feed("weather_rows", ("location_id", "weather_model", "retrieved_at", "forecast_time"), order="retrieved_at", time="forecast_time"),
     ]
 }
 

@@ -1,14 +1,11 @@
-"""Stream landed package rows and refill the changed time range of the series after every micro-batch.
-
-Each micro-batch is de-duplicated and kept as its own batch folder of the
-package table (see ``gridlens.streaming.packages``).  What changed in a series
-reaches from the last known value before the batch's rows to the first one
-after them, so a gap between two batches is filled once both its ends are
-there.  The current table is read over that range plus ``lookback`` on both
-sides, the series are regularised and filled, and the rows inside the changed
-range are written to the batch's folder of the filled table.  The current
-filled table is the row of the latest batch per (series, time), so a replayed
-batch rewrites the same folder and a later batch replaces earlier fills.
+"""Stream landed package rows and refill what they change in the series after every micro-batch.
+
+A value changes fills only up to the next known values, and only gaps of at
+most ``max_gap`` rows are filled.  So a batch changes its own time range and a
+short ``reach`` around it, and no more of the stored table is read.  One thing
+lies further away: a batch behind the end of its series (or before its start)
+opens a gap whose rows belong to the grid.  The extent of every series, one
+row each, is kept as state for that.
 """
 
 from __future__ import annotations
@@ -16,79 +13,63 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from gridlens.operators.gapfill import SeriesSpec, fill_linear
-from gridlens.operators.revisions import dedupe
-from gridlens.sources.feeds import nan_to_null
-from gridlens.streaming.packages import read_current
+from gridlens.sources.stored import StoredTable, read_or_empty
 
 
-def _with_range(rows: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the series that have a range, with its ``_lo`` and ``_hi``; NULL keys match each other."""
+def _by_series(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The rows with the other columns of ``ranges`` for their series; NULL keys match each other."""
     named = ranges.withColumnsRenamed({k: f"_of_{k}" for k in keys})
-    return rows.join(named, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]).drop(*[f"_of_{k}" for k in keys])
+    return rows.join(named, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], how).drop(*[f"_of_{k}" for k in keys])
 
 
-def changed_ranges(batch: DataFrame, table: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Per series of the batch the times ``_lo`` and ``_hi`` between which fills may change.
+class FillRefresh:
+    """Keeps the linearly filled grid of all series in step with a stored table.
 
-    These are the first and last time of its rows, moved out to the nearest
-    known value of every column in ``table`` (all rows landed so far).
+    ``prepare`` turns the table's rows into those of the series.  ``reach`` is
+    at least ``max_gap + 1`` steps of the coarsest series.  The stored fills
+    and the state lie in ``folder``.
     """
-    t = F.col(spec.time)
-    own = batch.where(t.isNotNull()).groupBy(*spec.keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    before = [F.max(F.when(F.col(v).isNotNull() & (t < F.col("_lo")), t)).alias(f"_before_{v}") for v in spec.values]
-    after = [F.min(F.when(F.col(v).isNotNull() & (t > F.col("_hi")), t)).alias(f"_after_{v}") for v in spec.values]
-    near = _with_range(table, own, spec.keys).groupBy(*spec.keys, "_lo", "_hi").agg(*before, *after)
-    return near.select(
-        *spec.keys,
-        F.least("_lo", *[f"_before_{v}" for v in spec.values]).alias("_lo"),
-        F.greatest("_hi", *[f"_after_{v}" for v in spec.values]).alias("_hi"),
-    )
-
-
-def start_fill_refresh(
-    spark: SparkSession,
-    source: str,
-    glob: str,
-    schema: StructType,
-    keys: Sequence[str],
-    table_dir: str,
-    filled_dir: str,
-    checkpoint: str,
-    spec: SeriesSpec,
-    prepare: Callable[[DataFrame], DataFrame],
-    lookback: timedelta = timedelta(days=1),
-    max_gap: int = 24,
-    order: str = "update_time",
-):
-    """Start the stream; ``prepare`` turns current package rows into the series frame (filters, projection)."""
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(source)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = dedupe(nan_to_null(batch), keys, order)
-        rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}")
-        landed = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/batch=*")
-        ranges = changed_ranges(prepare(rows), prepare(landed), spec).persist()
-        t, margin = F.col(spec.time), F.make_dt_interval(secs=F.lit(int(lookback.total_seconds())))
-        # One row of outer bounds, as literals, lets the scan skip files; each series then keeps its own range.
+    def __init__(self, table: StoredTable, folder: str, spec: SeriesSpec, prepare: Callable[[DataFrame], DataFrame], max_gap: int = 24, reach: timedelta = timedelta(hours=25)):
+        self.table, self.folder, self.spec, self.prepare, self.max_gap, self.reach = table, folder.rstrip("/"), spec, prepare, max_gap, reach
+        own = prepare(table.read()).schema
+        columns = [own[c] for c in (*spec.keys, spec.time, *spec.values)]
+        schema = StructType(columns).add("created_row", "boolean").add("filled_columns", "string").add("batch_id", "long")
+        self.fills = StoredTable(table.spark, f"{self.folder}/filled", schema, [*spec.keys, spec.time], spec.time, "batch_id")
+        self.extents = StructType([own[k] for k in spec.keys]).add("first", TimestampType()).add("last", TimestampType()).add("batch", LongType())
+
+    def _extents_before(self, batch_id: int) -> DataFrame:
+        """First and last time of every series as the previous batch left them, also when a batch is replayed."""
+        known = read_or_empty(self.table.spark, f"{self.folder}/extents", self.extents).where(F.col("batch") < batch_id)
+        return known.where(F.col("batch") == F.lit(known.agg(F.max("batch")).first()[0])).drop("batch")
+
+    def refresh(self, batch: DataFrame, batch_id: int) -> None:
+        """Fill again what a batch, which the table has merged already, may have changed."""
+        spec, time, reach = self.spec, F.col(self.spec.time), F.make_dt_interval(secs=F.lit(int(self.reach.total_seconds())))
+        own = self.prepare(batch).where(time.isNotNull()).groupBy(*spec.keys).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        before = self._extents_before(batch_id)
+        both = own.unionByName(before).groupBy(*spec.keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        both.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/extents/batch={batch_id}")
+
+        known = before.select(*spec.keys, F.col("first").alias("_first"), F.col("last").alias("_last"))
+        begun = F.when(F.col("_last") - F.col("_first") <= reach, F.col("_first"))  # a series that has just begun is filled from its start
+        ranges = _by_series(own, known, spec.keys, "left").select(
+            *spec.keys, (F.least("first", "_last", begun) - reach).alias("_lo"), (F.greatest("last", "_first") + reach).alias("_hi")
+        ).persist()
         low, high = ranges.agg(F.min("_lo"), F.max("_hi")).first()
-        current = prepare(read_current(spark, table_dir, keys, order)).where(t.between(F.lit(low).cast("timestamp") - margin, F.lit(high).cast("timestamp") + margin))
-        window = _with_range(current, ranges, spec.keys).where(t.between(F.col("_lo") - margin, F.col("_hi") + margin))
-        filled = fill_linear(window.select(spec.time, *spec.keys, *spec.values), spec, max_gap)
-        keep = _with_range(filled, ranges, spec.keys).where(t.between(F.col("_lo"), F.col("_hi")))
-        out = keep.select(*spec.keys, spec.time, *spec.values, "created_row", "filled_columns", F.lit(batch_id).alias("batch_id"))
-        out.write.mode("overwrite").parquet(f"{filled_dir.rstrip('/')}/batch={batch_id:012d}")
+        if low is not None:
+            rows = self.prepare(self.table.read(low - self.reach, high + self.reach))
+            window = _by_series(rows, ranges, spec.keys).where(time.between(F.col("_lo") - reach, F.col("_hi") + reach))
+            filled = fill_linear(window.select(spec.time, *spec.keys, *spec.values), spec, self.max_gap)
+            changed = _by_series(filled, ranges, spec.keys).where(time.between(F.col("_lo"), F.col("_hi")))
+            self.fills.merge(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
         ranges.unpersist()
 
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-def read_filled(spark: SparkSession, filled_dir: str, spec: SeriesSpec) -> DataFrame:
-    """The current filled table: per (series, time) the row written by the latest batch."""
-    rows = spark.read.option("basePath", filled_dir).parquet(f"{filled_dir.rstrip('/')}/batch=*").drop("batch")
-    w = Window.partitionBy(*spec.keys, spec.time).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    def read(self) -> DataFrame:
+        """The filled grid of all series."""
+        return self.fills.read()

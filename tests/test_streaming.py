@@ -1,13 +1,21 @@
-"""The streaming loader must end with the same table as a batch load, and replays must change nothing."""
+"""The streaming loader must end with the same table as a batch load, and refilled series with the same grid as a batch fill."""
 
 import os
+import random
 from datetime import datetime, timedelta
 
-from gridlens.operators.gapfill import SeriesSpec
+import pytest
+
+from gridlens.operators.gapfill import SeriesSpec, fill_linear
 from gridlens.plans import loading, streams
-from gridlens.streaming.refresh import read_filled, start_fill_refresh
+from gridlens.sources.stored import StoredTable
+from gridlens.streaming.packages import start_package_stream
+from gridlens.streaming.refresh import FillRefresh
 from tests.frames import assert_same_rows
 
+START, SPEC = datetime(2026, 1, 1), SeriesSpec("ts", ("area",), ("value",))
+SCHEMA = "ts timestamp, area string, value double, update_time timestamp"
+
 
 def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -19,21 +27,44 @@ def test_stream_equals_batch_and_restart_is_harmless(spark, tmp_path):
     assert_same_rows(again[batch.columns], batch)
 
 
+def refresher(spark, folder) -> FillRefresh:
+    table = StoredTable(spark, f"{folder}/table", spark.createDataFrame([], SCHEMA).schema, ["ts", "area"])
+    return FillRefresh(table, str(folder), SPEC, lambda rows: rows.select("ts", "area", "value"), max_gap=6, reach=timedelta(hours=12))
+
+
+def values(frame) -> dict:
+    return {(r.area, int((r.ts - START).total_seconds() // 3600)): (r.value, r.created_row, r.filled_columns) for r in frame.collect()}
+
+
 def test_a_gap_between_two_batches_is_filled(spark, tmp_path):
     """Made-up hourly values: the second batch starts 30 hours after the first one ends, or 5 hours in the other area."""
-    start = datetime(2026, 1, 1)
-    landed, spec = tmp_path / "landed", SeriesSpec("ts", ("area",), ("value",))
-    schema = "ts timestamp, area string, value double, update_time timestamp"
+    landed, refresh = tmp_path / "landed", refresher(spark, tmp_path)
 
     def load(hours):
-        rows = [(start + timedelta(hours=h), area, float(h), start) for area, hs in hours.items() for h in hs]
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(landed))
-        start_fill_refresh(
-            spark, str(landed), "*.parquet", spark.read.parquet(str(landed)).schema, ("ts", "area"), str(tmp_path / "table"),
-            str(tmp_path / "filled"), str(tmp_path / "checkpoint"), spec, lambda frame: frame.select("ts", "area", "value"), max_gap=6,
-        ).awaitTermination()
+        rows = [(START + timedelta(hours=h), area, float(h), START) for area, hs in hours.items() for h in hs]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(landed))
+        start_package_stream(str(landed), refresh.table, str(tmp_path / "checkpoint"), after_merge=refresh.refresh).awaitTermination()
 
     load({"A": range(10), None: range(10)})
     load({"A": range(14, 20), None: range(40, 50)})
-    found = {(r.area, int((r.ts - start).total_seconds() // 3600)): r.value for r in read_filled(spark, str(tmp_path / "filled"), spec).collect()}
+    found = {key: value[0] for key, value in values(refresh.read()).items()}
     assert found == {("A", h): float(h) for h in range(20)} | {(None, h): float(h) if h < 10 or h >= 40 else None for h in range(50)}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_refilling_equals_a_batch_fill_in_any_order(spark, tmp_path, seed):
+    """Made-up hourly values with holes, over more than a month; late revisions withdraw some of them, also in the middle of gaps."""
+    random.seed(seed)
+    hours = [h for h in range(900) if random.random() > 0.3 and not 300 < h < 420]
+    rows = [(START + timedelta(hours=h), area, random.choice([None, float(h % 24), float(h)]), START) for area in ("A", None) for h in hours]
+    rows += [(t, area, random.choice([None, -1.0]), START + timedelta(days=1)) for t, area, _, _ in random.sample(rows, 60)]
+    parts = [[r for r in rows if (r[0] - START).days // 13 == part] for part in (2, 0, 1)]
+    late = parts[0][::7]
+    parts = [[r for r in parts[0] if r not in late], *parts[1:], late]
+    refresh = refresher(spark, tmp_path)
+    for number, part in enumerate(parts):
+        batch = spark.createDataFrame(part, SCHEMA)
+        refresh.table.merge(batch)
+        refresh.refresh(batch, number)
+    refresh.refresh(batch, number)  # a replayed batch changes nothing
+    assert values(refresh.read()) == values(fill_linear(refresh.table.read(), SPEC, 6))
