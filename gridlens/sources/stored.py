@@ -120,7 +120,7 @@ class StoredTable:
         changed = [row[MONTH] for row in merged.where("_new").select(MONTH).distinct().collect()]
         if changed:
             self._write(merged.where(F.coalesce(F.col(MONTH), F.lit(0)).isin([m or 0 for m in changed])).withColumn(ROW, F.lit(True)))
-            newest = [row.newest for row in found if row.newest is not None]
+            newest = [row.newest for row in found if isinstance(row.newest, datetime)]  # a table ordered by number has no watermark
             self._record(max(newest, default=None), changed)
         merged.unpersist()
         return changed
