@@ -1,4 +1,4 @@
-"""Reshapers for operator sheets: grid-operator postcode bands, grid value sheets, turbine power curves, gas flows."""
+"""Reshapers for operator sheets: grid-operator postcode bands, grid value sheets, turbine power curves, gas storage."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.numbers import parse_number
-from gridlens.functions.timecols import floor_time
+from gridlens.functions.timecols import wall_to_utc
 
 OPEN_END = datetime(2100, 1, 1)
 
@@ -81,6 +81,32 @@ def _curve(pdf: pd.DataFrame) -> pd.DataFrame:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def melt_sheet_cells(lines: DataFrame) -> DataFrame:
+    """Each numeric cell of sheet lines to a row, whatever the sheets' layouts.
+
+    A line carries its own ``headers`` and ``cells``, paired by position.  A
+    header names an area and often a unit and a direction, such as
+    ``Area (MW, positiv)``.  The interval comes from the line's day and clock
+    times, in UTC or German local time; a line that ends at ``00:00`` ends
+    with the day, and one without a day has no interval.  Of clock times that
+    occur twice the first one counts.  Repeated cells are dropped by their key.
+    """
+
+    def instant(clock: Column) -> Column:
+        wall = F.try_to_timestamp(F.concat_ws(" ", "day_text", clock), F.lit("dd.MM.yyyy HH:mm"))
+        wall = F.when((clock == F.col("to_text")) & (clock <= F.col("from_text")), wall + F.expr("INTERVAL 1 DAY")).otherwise(wall)
+        return F.when(F.col("zone") == "UTC", wall).otherwise(wall_to_utc(wall))
+
+    about = ["sheet_id", "category", "data_type", "unit", "status"]
+    cells = lines.select(*about, instant(F.col("from_text")).alias("start"), instant(F.col("to_text")).alias("end"), F.inline(F.arrays_zip("headers", "cells")))
+    header = F.lower("headers")
+    direction = F.when(header.contains("positiv"), "positive").when(header.contains("negativ"), "negative")
+    area = F.trim(F.regexp_replace("headers", r"(?i)\s*\((mwh?|eur/mwh|positiv|negativ)[^)]*\)", ""))
+    rows = cells.select(*about, "start", "end", area.alias("area"), direction.alias("direction"), parse_number("cells").alias("value")).where("value is not null")
+    key = F.sha2(F.to_json(F.struct("sheet_id", "start", "area", "direction", "category", "data_type", "value")), 256)
+    return rows.withColumn("record_key", key).dropDuplicates(["record_key"])
+
+
 def power_curves(df: DataFrame) -> DataFrame:
     """Per turbine, cubic interpolation of power over wind speed; remaining NULLs and negatives to 0; speeds where every turbine is 0 dropped.
 
@@ -91,17 +117,11 @@ def power_curves(df: DataFrame) -> DataFrame:
     return curves.join(live, "wind_speed", "left_semi")
 
 
-def gas_flows(flows: DataFrame, step_seconds: int = 3600, keys: Sequence[str] = ("point", "direction", "operator")) -> DataFrame:
-    """Entry rate per point, direction and operator: the bucket's summed value divided by the bucket's hours."""
-    hours = step_seconds / 3600.0
-    return flows.groupBy(*keys, floor_time("ts", step_seconds).alias("ts")).agg((F.sum("value") / F.lit(hours)).alias("rate"))
-
-
-def storage_inventory(df: DataFrame, day_cols: Sequence[str], code_cols: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Gas storage rows: day and code from the first field present, parsed measures, undated rows dropped."""
-    day = F.coalesce(*[F.to_date(F.col(c).cast("string")) for c in day_cols])
+def storage_inventory(df: DataFrame, day_cols: Sequence[str], code_cols: Sequence[str], measures: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Gas storage rows: day and code from the first field present, parsed measures, undated rows dropped; ``carry`` names columns kept as they are."""
+    day = F.coalesce(*[F.try_to_date(F.trim(F.col(c).cast("string"))) for c in day_cols])
     code = F.coalesce(*[F.when(F.trim(F.col(c).cast("string")) != "", F.trim(F.col(c).cast("string"))) for c in code_cols])
-    out = df.select(day.alias("day"), code.alias("code"), *[parse_number(F.col(m).cast("string")).alias(m) for m in measures])
+    out = df.select(*carry, day.alias("day"), code.alias("code"), *[parse_number(F.col(m).cast("string")).alias(m) for m in measures])
     return out.where(F.col("day").isNotNull())
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators import ledgers
 from gridlens.operators.artefacts import flag_artefacts as flag_artefact_runs
 from gridlens.operators.fill_jobs import FillTable, read_metrics, read_runs, run_fill_job
 from gridlens.operators.gapfill import SeriesSpec
@@ -24,7 +27,7 @@ UTC = timezone.utc
 
 #: Feeds that the hourly refresh loads.
 HOURLY = ("load_rows", "generation_rows", "unit_generation", "res_forecast_rows", "price_rows", "flow_rows", "capacity_rows", "outage_rows")
-STEPS = "run_id string, step string, status string, detail string, finished_at timestamp"
+STEPS = "run_id string, action string, status string, detail string, started_at timestamp, finished_at timestamp"
 
 
 def flag_artefacts(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +41,29 @@ def _store(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/store-{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
-def _run_id() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:6]}"
+class Run:
+    """One run of several steps, each recorded with its status in the store; a failed step doesn't stop the others."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.spark, self.store, self.steps = spark, store, []
+        self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:6]}"
+
+    def step(self, action: str, work: Callable[[], object]) -> None:
+        started = datetime.now(UTC)
+        try:
+            work()
+            outcome = ("success", None)
+        except Exception as error:  # recorded below; the other steps still run
+            outcome = ("failed", str(error)[:500])
+        self.steps.append((self.id, action, *outcome, started, datetime.now(UTC)))
+
+    def record(self) -> None:
+        self.spark.createDataFrame(self.steps, STEPS).coalesce(1).write.mode("append").parquet(f"{self.store}/steps")
+
+
+def read_steps(spark: SparkSession, store: str) -> DataFrame:
+    """The recorded steps of all runs."""
+    return read_or_empty(spark, f"{store}/steps", STEPS)
 
 
 def _fill_tables(f: Feeds, store: str) -> list[FillTable]:
@@ -63,9 +87,20 @@ def gapfill_job(spark: SparkSession, root: str, store: str | None = None, lookba
     ledger, one for each table.
     """
     f, store = Feeds(spark, root), store or _store(spark, root)
+    run = Run(spark, store)
     for name in ("generation_rows", "load_rows", "unit_generation"):
-        f.load_new(name, store)
-    return run_fill_job(spark, _fill_tables(f, store), store, _run_id(), lookback)
+        run.step(f"load {name}", partial(f.load_new, name, store))
+    run.step("fill gaps", lambda: run_fill_job(spark, _fill_tables(f, store), store, run.id, lookback))
+    run.record()
+    return read_runs(spark, store).where(F.col("run_id") == run.id)
+
+
+def run_statistics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """How the last 100 recorded runs of every action went: successes, failures and the latest duration.  If nothing ever ran, ``gapfill_job`` runs first."""
+    store = store or _store(spark, root)
+    if read_steps(spark, store).isEmpty():
+        gapfill_job(spark, root, store)
+    return ledgers.run_statistics(read_steps(spark, store))
 
 
 def fill_quality_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -106,14 +141,8 @@ def hourly_refresh(spark: SparkSession, root: str, since: datetime = datetime(20
     ``store``/steps with its status, and a failed step doesn't stop the
     others.  Returns what the load brought, one row for each feed.
     """
-    f, store, run_id, steps, loaded = Feeds(spark, root), store or work_folder(spark, "store"), _run_id(), [], []
-
-    def step(name: str, work) -> None:
-        try:
-            work()
-            steps.append((run_id, name, "ok", None, datetime.now(UTC)))
-        except Exception as error:  # recorded below; the other steps still run
-            steps.append((run_id, name, "failed", str(error)[:500], datetime.now(UTC)))
+    f, store, loaded = Feeds(spark, root), store or work_folder(spark, "store"), []
+    run = Run(spark, store)
 
     def load(name: str) -> None:
         table, rows = f.stored(name, store), f.raw(name)
@@ -128,20 +157,15 @@ def hourly_refresh(spark: SparkSession, root: str, since: datetime = datetime(20
         availability.availability_points(spark, root).write.mode("overwrite").parquet(f"{store}/availability_points")
 
     for name in HOURLY:
-        step(f"load {name}", lambda: load(name))
-    step("fill gaps", lambda: run_fill_job(spark, _fill_tables(f, store), store, run_id))
-    step("availability map", rebuild_map)
-    spark.createDataFrame(steps, STEPS).coalesce(1).write.mode("append").parquet(f"{store}/steps")
+        run.step(f"load {name}", partial(load, name))
+    run.step("fill gaps", lambda: run_fill_job(spark, _fill_tables(f, store), store, run.id))
+    run.step("availability map", rebuild_map)
+    run.record()
     return spark.createDataFrame(
         loaded, "table_name string, batch_rows long, inserted long, updated long, stored_rows long, changed_from timestamp, changed_to timestamp, watermark timestamp"
     )
 
 
-def read_steps(spark: SparkSession, store: str) -> DataFrame:
-    """The recorded steps of all hourly runs."""
-    return read_or_empty(spark, f"{store}/steps", STEPS)
-
-
 def _donor_filled(spark: SparkSession, root: str) -> DataFrame:
     from gridlens.operators.donor import DonorOptions, fill_donor
 

@@ -41,6 +41,8 @@ FEEDS: dict[str, Feed] = {
             ("instance_code", "version", "start_outage", "end_outage", "start_series", "end_series", "asset_code", "status", "type"),
             time="start_outage",
         ),
+        Feed("allocation_rows", ("instance_code", "ts", "resolution_code", "contract_type", "category", "sequence", "out_area_name", "in_area_name")),
+        Feed("gas_rows", ("indicator", "period_from", "period_to", "point_label", "direction", "operator_key"), time="period_from"),
         Feed("weather_rows", ("location_id", "weather_model", "retrieved_at", "forecast_time"), order="retrieved_at", time="forecast_time"),
     ]
 }

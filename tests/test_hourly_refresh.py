@@ -24,6 +24,6 @@ def test_the_hourly_refresh_loads_new_rows_once(spark, tmp_path):
         span = batch.agg(F.min(feed.time), F.max(feed.time)).first()
         assert (row.batch_rows, row.inserted, row.inserted + row.updated) == (batch.count(), new.count(), batch.select(*keys).distinct().count())
         assert (row.stored_rows, row.changed_from, row.changed_to) == (dedupe(rows, feed.keys).count(), *span) and row.watermark == rows.agg(F.max("update_time")).first()[0]
-    assert {(r.step, r.status) for r in jobs.read_steps(spark, store).collect()} == {*((f"load {name}", "ok") for name in jobs.HOURLY), ("fill gaps", "ok"), ("availability map", "ok")}
+    assert {(r.action, r.status) for r in jobs.read_steps(spark, store).collect()} == {*((f"load {name}", "success") for name in jobs.HOURLY), ("fill gaps", "success"), ("availability map", "success")}
     again = jobs.hourly_refresh(spark, root, since, store).collect()
     assert all((r.batch_rows, r.inserted, r.updated, r.changed_from) == (0, 0, 0, None) and (r.stored_rows, r.watermark) == (found[r.table_name].stored_rows, found[r.table_name].watermark) for r in again)

@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from gridlens.operators import sheets
+from gridlens.operators import gas, sheets
+from gridlens.plans import networks
 
 
 def test_grid_by_postcode_lowest_current_band(spark):
@@ -32,10 +33,24 @@ def test_power_curves_interpolate_and_drop_dead_speeds(spark):
     assert out[("t2", 3.0)] == 0.0
 
 
-def test_gas_flow_rates(spark):
-    rows = [("P1", "entry", "op", datetime(2026, 1, 1, 0, 0), 10.0), ("P1", "entry", "op", datetime(2026, 1, 1, 0, 30), 20.0)]
-    df = spark.createDataFrame(rows, "point string, direction string, operator string, ts timestamp, value double")
-    assert sheets.gas_flows(df, step_seconds=7200).first().rate == pytest.approx(15.0)
+def test_gas_flows_with_firm_capacity_and_temperature(spark):
+    def hour(h, day=1):
+        return datetime(2026, 1, day, h)
+
+    rows = [("Physical Flow", hour(0), 10.0), ("Physical Flow", hour(1), None), ("Allocation", hour(1), 12.0), ("Firm Technical", hour(0), 40.0), ("Firm Technical", hour(5), 50.0), ("Physical Flow", hour(6), 20.0), ("Physical Flow", hour(7, 4), 20.0)]
+    flows = spark.createDataFrame([(*r, "P", "entry", "op", "Operator", "DE") for r in rows], "indicator string, period_from timestamp, value_kwh_h double, point_label string, direction string, operator_key string, operator_label string, country_code string")
+    weather = spark.createDataFrame([("DE", datetime(2025, 12, 31, 22, 30), 3.0), ("DE", hour(1), None), ("DE", hour(3), 1.0), ("DE", hour(3), 2.0)], "country_code string, ts timestamp, temperature_c double")
+    found = {(r.hour.day, r.hour.hour): (r.flow_kwh_h, r.allocation_kwh_h, r.firm_kwh_h, r.use_pct, r.temperature_c) for r in gas.gas_flows(flows, weather).collect()}
+    assert found == {(1, 0): (10.0, None, 40.0, 25.0, 3.0), (1, 1): (None, 12.0, 40.0, None, 3.0), (1, 6): (20.0, None, 50.0, 40.0, 1.5), (4, 7): (20.0, None, None, None, None)}
+
+
+def test_sheets_of_two_layouts_share_one_plan(spark):
+    schema = "sheet_id string, day_text string, from_text string, to_text string, zone string, category string, data_type string, unit string, status string, headers array<string>, cells array<string>"
+    line = ("a", "30.06.2026", "23:45", "00:00", "CET", "Reserve", "x", "MW", None, ["Velka (MW, positiv)", "Velka (MW, negativ)", "Other"], ["1.234,5", "-", "7"])
+    rows = [line, line, ("b", "", "00:00", "01:00", "UTC", "Price", "x", "EUR", None, ["Zone (EUR/MWh)"], ["-2,5"]), ("b", "01.01.2026", "00:00", "01:00", "UTC", "Price", "x", "EUR", None, ["Zone (EUR/MWh)", "Next"], [None, "1d"])]
+    found = {(r.sheet_id, r.area, r.direction, r.start, r.end, r.value) for r in sheets.melt_sheet_cells(spark.createDataFrame(rows, schema)).collect()}
+    span = (datetime(2026, 6, 30, 21, 45), datetime(2026, 6, 30, 22))
+    assert found == {("a", "Velka", "positive", *span, 1234.5), ("a", "Other", None, *span, 7.0), ("b", "Zone", None, None, None, -2.5)}
 
 
 def test_storage_inventory(spark):
@@ -73,3 +88,16 @@ def test_parking_sessions(spark):
     tickets = spark.createDataFrame([("short", "short_term")], "ticket_type string, ticket_class string")
     out = sorted(sheets.parking_sessions(df, tickets).collect(), key=lambda r: r.duration_min)
     assert [(r["class"], r.duration_min, r.site) for r in out] == [("other", 5, "Garage1"), ("short_term", 90, "Garage1")]
+
+
+def test_jobs_over_the_tables(spark, small_root, odd_root):
+    """The jobs keep every measured hour, cell and day of the tables."""
+    for root in (small_root, odd_root):
+        gas_rows, days = networks.gas_flows(spark, root), networks.storage_inventory(spark, root)
+        raw = spark.read.parquet(f"{root}/gas_rows.parquet").where("indicator <> 'Firm Technical'")
+        assert gas_rows.count() == raw.select("point_label", "direction", "operator_key", "period_from").distinct().count()
+        assert gas_rows.where("firm_kwh_h is not null and temperature_c is not null and flow_kwh_h is not null").count() > 0
+        assert days.where("day is null").count() == 0 and days.count() == days.select("platform", "scope", "code", "name", "day").distinct().count() > 0
+        ratios = networks.allocation_ratio(spark, root)
+        assert ratios.where("latest").count() == ratios.select("out_area", "in_area", "contract").distinct().count() > 0
+        assert networks.melt_grid_values(spark, root).where("start is not null and end > start").count() > 0
