@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gridlens.functions.numbers import parse_number
 from gridlens.operators.reshape import normalise_name
@@ -152,7 +152,8 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, encoding: str
 
     Files are decoded as whole files (UTF-16 registry exports included),
     records are cut out with a pattern and parsed with ``from_xml``.  Without
-    ``schema`` it is inferred from one record of each set of tags that occurs.
+    ``schema`` every tag, and every attribute of the record with a leading
+    ``_``, is a column: a number if all records have numbers there, else text.
     """
     blobs = spark.read.format("binaryFile").load(path).select("path", F.decode("content", encoding).alias("text"))
     pattern = rf"(<{row_tag}[\s>][\s\S]*?</{row_tag}>)"
@@ -160,19 +161,39 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, encoding: str
         F.regexp_extract(F.element_at(F.split("path", "/"), -1), r"^([A-Za-z]+)", 1).alias("table"),
         F.explode(F.regexp_extract_all("text", F.lit(pattern), 1)).alias("xml"),
     )
-    if schema is None:
-        tags = F.array_sort(F.array_distinct(F.regexp_extract_all("xml", F.lit(r"<(\w[^\s/>]*)"), 1)))
-        examples = [row.xml for row in recs.groupBy(tags.alias("tags")).agg(F.min("xml").alias("xml")).orderBy("tags").collect()]
-        if not examples:
-            return recs.select("table")
-        fields: dict[str, StructField] = {}
-        for found in spark.range(1).select(*[F.schema_of_xml(F.lit(xml)) for xml in examples]).first():
-            for field in StructType.fromDDL(found):
-                known = fields.setdefault(field.name, field)
-                if known.dataType != field.dataType:
-                    fields[field.name] = StructField(field.name, StringType())
-        schema = StructType(list(fields.values()))
-    return recs.select("table", F.from_xml("xml", schema).alias("record")).select("table", "record.*")
+    if schema is not None:
+        return recs.select("table", F.from_xml("xml", schema).alias("record")).select("table", "record.*")
+    attributes = F.regexp_extract_all(F.regexp_extract("xml", r"^<[^>]*>", 0), F.lit(r"([\w:.-]+)\s*=\s*[\"']"), 1)
+    tags = F.array_except(F.regexp_extract_all("xml", F.lit(r"<(\w[^\s/>]*)"), 1), F.array(F.lit(row_tag)))
+    names = [row.name for row in recs.select(F.explode(F.concat(F.transform(attributes, lambda n: F.concat(F.lit("_"), n)), tags)).alias("name")).distinct().orderBy("name").collect()]
+    if not names:
+        return recs.select("table")
+    rows = recs.select("table", F.from_xml("xml", StructType([StructField(name, StringType()) for name in names])).alias("record")).select("table", "record.*")
+
+    def fits(name: str, kind: str):
+        """Whether all values are numbers of a kind, and none is written with a leading zero, as codes are."""
+        value = F.trim(F.col(f"`{name}`"))
+        number = value.try_cast(kind).isNotNull() & ~value.rlike(r"^[+-]?0\d|[a-zA-Z]$")
+        return F.bool_and(F.when(value.isNotNull(), number)).alias(f"{name} {kind}")
+
+    found = rows.agg(*(fits(name, kind) for name in names for kind in ("bigint", "double"))).first()
+    typed = []
+    for i, name in enumerate(names):
+        whole, number = found[2 * i], found[2 * i + 1]
+        if number is not None:  # null: the tag only occurs inside others, or is always empty
+            column = F.col(f"`{name}`")
+            typed.append(F.trim(column).cast("bigint" if whole else "double").alias(name) if number else column)
+    return rows.select("table", *typed)
+
+
+def _as_text(rows: DataFrame, names: set[str]) -> DataFrame:
+    """The rows with some columns as text; nested ones become JSON."""
+    columns = []
+    for field in rows.schema.fields:
+        column = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (StructType, ArrayType))
+        columns.append((F.to_json(column) if nested else column.cast("string")).alias(field.name) if field.name in names else column)
+    return rows.select(*columns)
 
 
 def read_json_records(
@@ -181,12 +202,18 @@ def read_json_records(
     """Unwrap ``data``/``items``/``value`` (or a named root) envelopes into rows; empty strings become NULL; names lower-case.
 
     ``multiline`` reads one JSON document per file; without it every line is a document.
+    A field that has different types under two envelopes becomes text.
     """
     reader = spark.read.option("multiLine", multiline)
     raw = reader.json(path) if schema is None else reader.schema(schema).json(path)
     roots = [envelope] if envelope else [c for c in ("data", "items", "value") if c in raw.columns]
     if roots:
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [raw.select(F.explode(F.col(root)).alias("r")).select("r.*") for root in roots])
+        parts = [raw.select(F.explode(F.col(root)).alias("r")).select("r.*") for root in roots]
+        kinds: dict[str, set[str]] = {}
+        for field in (field for part in parts for field in part.schema.fields):
+            kinds.setdefault(field.name, set()).add(field.dataType.simpleString())
+        mixed = {name for name, found in kinds.items() if len(found) > 1 and not found <= {"bigint", "double"}}
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_as_text(part, mixed) for part in parts])
     else:
         rows = raw
     out = []

@@ -58,6 +58,21 @@ def test_xml_records_in_utf16(spark, tmp_path):
     assert [(r.Id, float(r.Power)) for r in rows] == [("A1", 12.5), ("B2", 7.0)]
 
 
+def test_xml_values_keep_whatever_types_other_records_have(spark, tmp_path):
+    units = "".join(f'<Unit id="{i}"><Power>{p}</Power><Rate>{i}</Rate><Code>0{i}</Code><Share>{i}.5</Share></Unit>' for i, p in enumerate(["1", "7.5", "n/a"]))
+    (tmp_path / "Units_1.xml").write_text(f"<Root>{units}<Unit id='9'><Other/></Unit></Root>")
+    rows = {r._id: r for r in files.read_xml_records(spark, str(tmp_path), "Unit").collect()}
+    assert [(rows[i].Power, rows[i].Rate, rows[i].Code, rows[i].Share) for i in range(3)] == [("1", 0, "00", 0.5), ("7.5", 1, "01", 1.5), ("n/a", 2, "02", 2.5)]
+    assert rows[9].Power is None and len(rows) == 4
+
+
+def test_json_fields_of_two_types_become_text(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps({"data": [{"Value": 1.5, "Level": 1, "At": {"x": 1}}]}))
+    (tmp_path / "b.json").write_text(json.dumps({"items": [{"Value": "high", "Level": 2.5, "At": "home"}]}))
+    rows = sorted((r.value, r.level, r.at) for r in files.read_json_records(spark, str(tmp_path)).collect())
+    assert rows == [("1.5", 1.0, '{"x":1}'), ("high", 2.5, "home")]
+
+
 def test_json_envelopes_unwrap_and_blank_strings_become_null(spark, tmp_path):
     (tmp_path / "p.json").write_text(json.dumps({"data": [{"Point": "X", "Value": 1.5, "Note": ""}, {"Point": "Y", "Value": 2.0, "Note": "ok"}]}))
     rows = sorted(files.read_json_records(spark, str(tmp_path / "p.json")).collect(), key=lambda r: r.point)
