@@ -150,7 +150,7 @@ def audit_filters(checked: DataFrame, filters: str, losses: tuple[str, ...] = ()
         (left(everything - F.col("this")) - left(everything)).alias("unique_fails"),
         *lost,
         F.sum(removed).over(Window.partitionBy("part", "own")).alias("shapley"),
-    )
+    )
 
 
 def check_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", part_column: str = "lang") -> DataFrame:

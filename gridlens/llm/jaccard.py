@@ -176,7 +176,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80, id_colu
             F.array_distinct(F.flatten(F.collect_list(F.slice("tokens", F.lit(1), found_by.cast("int"))))).alias("tokens"),
             F.collect_list("id").alias("members"),
         )
-    )
+    )
 
     queries = sets.select("id", "size", F.explode("tokens").alias("token"))
     matrix = groups.select("group", "least", "most", (F.size("members") == 1).alias("single"), F.explode("tokens").alias("token"))

@@ -396,7 +396,7 @@ def score_documents(documents: DataFrame, training: DataFrame, sample: int = 400
     vocabulary = {
         "frequent": words[top], "token": top, "frequent_times": times[top], "words": words[order], "times": times[order],
         "ending_total": np.log10(totals[0] + SMOOTHING * (totals[1] + 1)), "ends": ends,
-    }
+    }
     shared = context.broadcast(vocabulary)
 
     chosen = learned.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)

@@ -74,7 +74,7 @@ def find_secrets(
         candidates.groupBy("digest", "owner", "repository").agg(F.count("*").alias("places"))
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    )
+    )
     judged = candidates.join(ownership, "digest").withColumn("live", F.col("owners") < example_owners)
     span = F.struct("span.start", "span.rank", "span.kind", "span.end", "span.value", "owners", "repositories", "live")
     mixed = F.col("span.value").rlike("[0-9]") & F.col("span.value").rlike("[a-z]") & F.col("span.value").rlike("[A-Z]")
