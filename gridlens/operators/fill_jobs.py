@@ -91,7 +91,7 @@ def _fill(spark: SparkSession, table: FillTable, folder: str, run_id: str, windo
     metrics = fills.read(lo, hi).groupBy(*table.spec.keys).agg(
         F.count("*").alias("output_rows"), F.count_if("created_row").alias("created_gap_rows"), (missing + F.count_if("filled")).alias("missing_before"),
         missing.alias("missing_after"), F.count_if("filled").alias("filled_values"), F.min(table.spec.time).alias("start_time"), F.max(table.spec.time).alias("end_time"),
-    )
+    )
     named = metrics.select("*", F.lit(run_id).alias("run_id"), F.lit(table.name).alias("table_name"), F.lit(table.value).alias("value_column"), group_key(table.spec.keys).alias("group_key"))
     path = f"{folder}/metrics/part={run_id}-{table.name}"
     named.select(*(c.split()[0] for c in METRICS.split(", "))).write.mode("overwrite").parquet(path)

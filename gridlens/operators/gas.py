@@ -37,7 +37,7 @@ def gas_flows(rows: DataFrame, weather: DataFrame, firm_days: int = 2, weather_h
         F.max("operator_label").alias("operator_label"), F.max("country_code").alias("country_code"),
         rate("Physical Flow").alias("flow_kwh_h"), rate("Allocation").alias("allocation_kwh_h"), rate("Firm Technical").alias("_firm"),
         F.count_if(F.col("indicator") != "Firm Technical").alias("_rows"),
-    )
+    )
     known = Window.partitionBy(*point).orderBy(F.unix_seconds("hour")).rangeBetween(-firm_days * 24 * HOUR_SECONDS + 1, 0)
     with_firm = hourly.withColumn("firm_kwh_h", F.last("_firm", ignorenulls=True).over(known)).where("_rows > 0").drop("_firm", "_rows")
     temperature = hold_hourly(weather, "country_code", "ts", "temperature_c", weather_hours)

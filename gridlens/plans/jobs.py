@@ -120,7 +120,7 @@ def fill_quality_report(spark: SparkSession, root: str, store: str | None = None
     report = latest.join(metrics, ["run_id", "table_name"], "left").select(
         "table_name", F.col("latest.status").alias("latest_status"), F.col("latest.finished_at").alias("latest_finished_at"), "run_id", "value_column", "series",
         "created_gap_rows", "missing_before", "missing_after", "filled_values",
-    )
+    )
     return report.join(holdout.withColumn("table_name", F.lit("generation")), "table_name", "left")
 
 

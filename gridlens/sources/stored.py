@@ -100,7 +100,7 @@ class StoredTable:
         return joined.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("batch_rows"), F.count_if(F.col("_known").isNull()).alias("inserted"), F.count_if("_known").alias("updated"),
             F.min("_first").alias("changed_from"), F.max("_last").alias("changed_to"),
-        )
+        )
 
     def merge(self, batch: DataFrame) -> list[int | None]:
         """Upsert a batch; returns the months that it changed.

@@ -60,7 +60,7 @@ class FillRefresh:
         begun = F.when(F.col("_last") - F.col("_first") <= reach, F.col("_first"))  # a series that has just begun is filled from its start
         ranges = _by_series(own, known, spec.keys, "left").select(
             *spec.keys, (F.least("first", "_last", begun) - reach).alias("_lo"), (F.greatest("last", "_first") + reach).alias("_hi")
-        ).persist()
+        ).persist()
         low, high = ranges.agg(F.min("_lo"), F.max("_hi")).first()
         if low is not None:
             rows = self.prepare(self.table.read(low - self.reach, high + self.reach))

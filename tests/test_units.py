@@ -16,7 +16,7 @@ def test_monthly_figures_look_back_over_the_month(spark):
         ("U", "Z", at(10, 31, 22), 0.0, 100.0, "PT60M"), ("U", "Z", at(10, 31, 23), None, 100.0, "PT60M"),
         ("U", "Z", at(11, 1, 0), 50.0, 100.0, "PT60M"), ("U", "Z", at(11, 1, 1), 30.0, None, "PT60M"), ("U", "Z", at(11, 1, 2), -4.0, 100.0, "PT15M"), ("U", "Z", at(11, 1, 3), 8.0, 100.0, "PT30M"),
         ("V", "none", at(11, 1, 0), 5.0, None, "PT60M"),
-    ]
+    ]
     frame = spark.createDataFrame(readings, "unit_code string, area_display_name string, ts timestamp, generation_mw double, installed_mw double, resolution_code string")
     slots = [("Z", at(11, 1, 0), 10.0), ("Z", at(11, 1, 0, 45), 30.0), ("Z", at(11, 1, 2), -8.0), ("Z", at(11, 1, 2, 15), 999.0), ("Z", at(11, 1, 3, 15), 6.0), ("Z", at(11, 1, 3, 30), 999.0)]
     found = {(r.unit_code, r.month.month): r for r in unit_operations(frame, spark.createDataFrame(slots, "area_display_name string, ts timestamp, price double")).collect()}
@@ -34,10 +34,10 @@ def test_outages_meet_the_output_of_their_time(spark):
     outages = [
         ("a", 1, "U", at(10, 2), at(10, 4), "Active", 1.5), ("b", 1, "U", at(10, 20), None, "Active", None), ("c", 1, "U", at(10, 2), at(10, 9), "Active", 0.0), ("c", 2, "U", at(10, 2), at(10, 9), "Cancelled", 0.0),
         ("d", 1, "W", at(1, 2), None, "Active", 5.0), ("e", 1, "U", at(2, 1), at(3, 1), "Active", 5.0), (None, 1, "U", at(9, 1), at(10, 1, 12), "Active", 0.0),
-    ]
+    ]
     rows = spark.createDataFrame(outages, "instance_code string, version int, asset_code string, start_series timestamp, end_series timestamp, status string, available_mw double")
     rows = rows.withColumn("type", F.lit("Forced")).withColumn("update_time", F.col("start_series"))
     found = {r.instance_code: tuple(r)[6:] for r in outage_output(rows.unionByName(rows), frame).collect()}
     assert found == {
         "a": (4.0, 1.5, 2.0, 2.0, 1.0), "b": (22.0, 24.0, 29.0, None, None), "d": (0.0, None, None, 0.0, 0.0), "e": (0.0, None, None, 0.0, 0.0), None: (1.0, 0.0, 0.0, 0.0, 0.0),
-    }
+    }
