@@ -2,19 +2,23 @@
 
 Every reader returns a DataFrame whose rows are produced on executors; files
 are split across tasks by Spark's file sources (``binaryFile`` for archives,
-``text`` for record files).  Only the per-archive unzip runs in Python, inside
-``mapInArrow`` batches of whole files.
+``text`` for record files).  Only the unzipping runs in Python, member by
+member inside ``mapInArrow``.
 """
 
 from __future__ import annotations
 
+import fnmatch
 import io
+import re
 import sys
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,28 +76,46 @@ def read_locale_csv(
     return out
 
 
-ARCHIVE_SCHEMA = StructType([StructField("archive", StringType()), StructField("member", StringType()), StructField("line", StringType())])
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The pyarrow file system of a path as Spark names it, and the path within it."""
+    if re.match(r"file:/|/", path):
+        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", path)
+    return fs.FileSystem.from_uri(path)
 
 
-def _unzip_batches(member_glob: str, encoding: str):
-    import fnmatch
+#: Lines that leave an archive member in one batch; no more of a member is held at once.
+LINES_PER_BATCH = 20_000
 
-    def run(batches):
+#: Unpacked bytes for which one more task is planned.
+BYTES_PER_TASK = 64 << 20
+
+
+def _list_members(member_glob: str):
+    """Names and sizes of the matching members, from each archive's directory alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                system, name = file_system(path)
+                with system.open_input_file(name) as source, zipfile.ZipFile(source) as archive:
+                    found = [m for m in archive.infolist() if not m.is_dir() and fnmatch.fnmatchcase(m.filename, member_glob)]
+                yield pa.record_batch({"archive": pa.array([path] * len(found), pa.string()), "member": pa.array([m.filename for m in found], pa.string()), "bytes": pa.array([m.file_size for m in found], pa.int64())})
+
+    return run
+
+
+def _member_lines(encoding: str):
+    """The lines after the header of every listed member, unpacked as they are read."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            archives, members, lines = [], [], []
-            for path, blob in zip(paths, contents):
-                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                    for name in zf.namelist():
-                        if not fnmatch.fnmatch(name, member_glob):
-                            continue
-                        text = zf.read(name).decode(encoding)
-                        for ln in text.splitlines():
-                            archives.append(path)
-                            members.append(name)
-                            lines.append(ln)
-            yield pa.RecordBatch.from_arrays([pa.array(archives, pa.string()), pa.array(members, pa.string()), pa.array(lines, pa.string())], names=["archive", "member", "line"])
+            for path, member in zip(batch["archive"].to_pylist(), batch["member"].to_pylist()):
+                system, name = file_system(path)
+                with system.open_input_file(name) as source, zipfile.ZipFile(source) as archive, archive.open(member) as packed:
+                    lines = (line.rstrip("\n") for line in io.TextIOWrapper(packed, encoding))
+                    next(lines, None)
+                    while block := list(islice(lines, LINES_PER_BATCH)):
+                        yield pa.record_batch({"archive": pa.array([path] * len(block)), "member": pa.array([member] * len(block)), "line": pa.array(block)})
 
     return run
 
@@ -105,14 +127,16 @@ def read_archives(spark: SparkSession, path: str, member_glob: str, schema: str,
     """Rows of all CSV members matching ``member_glob`` in many ZIP archives, tagged with archive and member.
 
     Each member's first line is its header and is dropped; the remaining
-    lines are parsed with ``schema``.
+    lines are parsed with ``schema``, blank ones dropped.  Members are dealt to tasks one by one, so
+    those of a large archive are unpacked in parallel, and none is held as a
+    whole.  Archives are opened through pyarrow, which must know their storage.
     """
-    blobs = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
-    lines = blobs.mapInArrow(_unzip_batches(member_glob, encoding), ARCHIVE_SCHEMA)
-    w = Window.partitionBy("archive", "member").orderBy(F.monotonically_increasing_id())
-    numbered = lines.withColumn("_n", F.row_number().over(w))
-    body = numbered.where(F.col("_n") > 1)
-    return body.select("archive", "member", F.from_csv("line", schema, {"sep": sep}).alias("r")).select("archive", "member", "r.*")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
+    members = archives.mapInArrow(_list_members(member_glob), "archive string, member string, bytes long")
+    count, size = members.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)))
+    lines = members.repartition(tasks).mapInArrow(_member_lines(encoding), "archive string, member string, line string")
+    return lines.where(F.trim("line") != "").select("archive", "member", F.from_csv("line", schema, {"sep": sep}).alias("r")).select("archive", "member", "r.*")
 
 
 def read_multi_record(spark: SparkSession, path: str, sep: str = ";", tag_col: int = 0) -> DataFrame:

@@ -40,6 +40,20 @@ def test_zip_archives_keep_matching_members_tagged(spark, tmp_path):
     assert sorted(r.price for r in rows) == [10.5, 10.5, 11.0, 11.0]
 
 
+def test_zip_members_are_read_in_blocks_whatever_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_BATCH", 7)
+    with zipfile.ZipFile(tmp_path / "large.zip", "w") as zf:
+        for member in range(5):
+            zf.writestr(f"in/part{member}.csv", "hour;name\r\n" + "".join(f"{n};Köln\r\n" for n in range(member * 10)))
+        zf.writestr("empty.csv", "")
+    with zipfile.ZipFile(tmp_path / "other.zip", "w") as zf:
+        zf.writestr("notes.txt", "no table")
+    df = files.read_archives(spark, str(tmp_path), "*.csv", "hour int, name string", sep=";")
+    found = sorted((r.member, r.hour, r.name) for r in df.collect())
+    assert found == sorted((f"in/part{m}.csv", n, "Köln") for m in range(5) for n in range(m * 10))
+    assert files.read_archives(spark, str(tmp_path), "*.xml", "hour int").count() == 0
+
+
 def test_multi_record_files_use_their_own_headers(spark, tmp_path):
     (tmp_path / "one.txt").write_text("# Data type(ST);Date;Price\nST;2026-01-01;10\n# Data type(PR);Date;Volume\nPR;2026-01-01;5\n")
     (tmp_path / "two.txt").write_text("# Data type(ST);Price;Date;Extra\nST;12;2026-01-02;x\n")
