@@ -9,6 +9,7 @@ reuse when a plan references them twice.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,23 @@ from gridlens.sources.stored import StoredTable
 
 
 class Feeds:
-    def __init__(self, spark: SparkSession, root: str):
+    """``since`` (inclusive) and ``until`` (exclusive) bound the time ``ts`` of every feed that has one, down to its scan.
+
+    The time is part of those feeds' natural keys, so current tables of a
+    bounded time equal the same part of the whole current tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, since: datetime | None = None, until: datetime | None = None):
         self.spark = ensure_utc(spark)
         self.root = root
+        self.since, self.until = since, until
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        if name in FEEDS and "ts" in FEEDS[name].keys:
+            rows = rows if self.since is None else rows.where(F.col("ts") >= F.lit(self.since))
+            rows = rows if self.until is None else rows.where(F.col("ts") < F.lit(self.until))
+        return rows
 
     def stored(self, name: str, folder: str) -> StoredTable:
         """The feed's stored current table in ``folder``."""

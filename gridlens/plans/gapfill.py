@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,8 +118,8 @@ def align_asof(
     lo: datetime = datetime(2025, 10, 6, tzinfo=UTC),
     hi: datetime = datetime(2025, 12, 7, 23, 45, tzinfo=UTC),
 ) -> DataFrame:
-    """Actual bidding-zone load on a 15-minute grid, carried forward at most three rows."""
-    src = Feeds(spark, root).load_actual_bzn.where(F.col("load_mw").isNotNull())
+    """Actual bidding-zone load of the areas that have some in this time, on a 15-minute grid, carried forward at most three rows."""
+    src = Feeds(spark, root, lo - timedelta(minutes=45), hi + timedelta(minutes=15)).load_actual_bzn.where(F.col("load_mw").isNotNull())
     return gapfill.align_asof(src, ["map_code"], ["load_mw"], lo, hi)
 
 

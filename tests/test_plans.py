@@ -2,10 +2,11 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from gridlens.plans import auction, availability, borders, gapfill, hydro, loading, market, reshape, weather
+from gridlens.plans import auction, availability, borders, forecast, gapfill, hydro, loading, market, reshape, weather
 
 
 def physical_plan(df) -> str:
@@ -71,3 +72,15 @@ def test_market_context_joins_add_no_shuffle(spark, small_root):
     # Four sources, each de-duplicated (4) and aggregated per source time and per slot (7 in all): the three joins
     # onto the price spine add no exchange of their own.
     assert physical_plan(market.market_context(spark, small_root)).count("Exchange hashpartitioning") == 11
+
+
+@pytest.mark.parametrize("job", [forecast.price_features, gapfill.align_asof, hydro.flexibility_snapshot], ids=lambda job: job.__name__)
+def test_jobs_over_a_window_read_no_older_rows(spark, small_root, job):
+    filters = ""
+    scans = 0
+    for line in physical_plan(job(spark, small_root)).splitlines():
+        filters = line if "Filter " in line else filters
+        if "FileScan" in line:
+            scans += 1
+            assert re.search(r"ts#\d+ >= ", filters) and re.search(r"ts#\d+ < ", filters), filters
+    assert scans
