@@ -50,21 +50,25 @@ def log_odds(clean: np.ndarray, toxic: np.ndarray, prior: float = 0.05) -> np.nd
 
 
 def best_segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
-    """All maximal scoring segments as (sum, start, end), in one pass over the positive scores."""
+    """All maximal scoring segments as (sum, start, end), in time that grows in line with the scores.
+
+    A segment keeps the place of the last one before it that begins at a lower
+    sum.  Searches go from place to place, so those in between are passed by
+    once and never looked at again.
+    """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, start, end
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, start, end, place of the last lower one
     for at in np.flatnonzero(scores > 0).tolist():
         left, right, start, end = float(sums[at]), float(sums[at + 1]), at, at + 1
-        while True:
-            place = len(found) - 1
-            while place >= 0 and found[place][0] >= left:
-                place -= 1
-            if place < 0 or found[place][1] >= right:
-                found.append((left, right, start, end))
-                break
-            left, start = found[place][0], found[place][2]
+        place = len(found) - 1
+        while place >= 0 and found[place][0] >= left:
+            place = found[place][4]
+        while place >= 0 and found[place][1] < right:
+            left, _, start, _, lower = found[place]
             del found[place:]
-    return [(right - left, start, end) for left, right, start, end in found]
+            place = lower
+        found.append((left, right, start, end, place))
+    return [(right - left, start, end) for left, right, start, end, _ in found]
 
 
 def _decay(scores: np.ndarray, shares: np.ndarray) -> float:

@@ -150,6 +150,27 @@ def test_secrets_are_judged_by_their_owners(spark, nothing):
     assert found[10].spans == [] and len(found) == 7 and secrets.find_secrets(nothing).count() == 0
 
 
+def test_a_key_copied_widely_by_one_owner_is_an_example(spark):
+    # Invented credentials.
+    copied, live = "Hq72mzLWp0Xc4nKd81bb", "Zq81xkPwl2Vb7mRt90aa"
+    rows = [(i, f"use {copied} here" + (f" but {live}" if i < 2 else ""), "one") for i in range(6)] + [(9, f'token="{copied}"', "two")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), example_repositories=6).collect()
+    spans = {r.doc_id: [(s.value, s.live, s.owners, s.repositories) for s in r.spans] for r in found}
+    assert spans == {**{i: [(live, True, 1, 2)] for i in range(2)}, **{i: [] for i in range(2, 6)}, 9: [(copied, False, 2, 7)]}
+
+
+def test_secrets_match_plain_search(spark):
+    import re
+
+    random.seed(11)
+    pieces = ["token", "API_key", "passwd", '"', "'", " ", "=", ":", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "deadbeef", "é", "😀", "\n", "x_", "/+", "secret"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 60))) for _ in range(400)]
+    found = {r.doc_id: r.base for r in secrets.find_secrets(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")).collect()}
+    for key, text in enumerate(texts):
+        wanted = [(m.start(), rank, m.end()) for rank, (_, pattern, group, least) in enumerate(secrets.PATTERNS) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert [(s.start, s.rank, s.end) for s in found[key]] == sorted(wanted)
+
+
 def test_personal_data(spark, nothing):
     # Invented addresses and numbers; 4111 1111 1111 1111 is the usual test card.
     text = "Mail a.b@c.example.com@x.de or call +49 (30) 123-4567 from 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111."
@@ -224,6 +245,30 @@ def test_best_segments_match_all_pairs():
         assert all(scores[a:b].sum() == pytest.approx(total) for total, a, b in found)
 
 
+def test_segments_are_the_maximal_ones_and_take_linear_time():
+    import time
+
+    import numpy as np
+
+    def split(scores: list[int], begin: int) -> list[tuple[int, int, int]]:
+        """The best segment, then those to its left and right."""
+        spans = [(sum(scores[a:b]), a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        if not spans or max(spans)[0] <= 0:
+            return []
+        total, _, a, b = max(spans, key=lambda s: (s[0], s[1]))
+        return split(scores[:a], begin) + [(total, begin + a, begin + b)] + split(scores[b:], begin + b)
+
+    random.seed(9)
+    for _ in range(200):
+        # Powers of two differ in every sum, so there are no ties.
+        scores = [random.choice([-1, 1]) * 2**n for n in random.sample(range(14), 14)]
+        assert toxicity.best_segments(np.array(scores, float)) == split(scores, 0)
+    # Each score begins lower than all before: nothing can be joined, and every search would look at all segments.
+    falling = np.tile([1.0, -2.0], 200_000)
+    began = time.process_time()
+    assert len(toxicity.best_segments(falling)) == 200_000 and time.process_time() - began < 20
+
+
 def test_model_gradients_match_finite_differences():
     import numpy as np
 
