@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.tables import saved
+
 #: Kinds of candidates in the order in which spans at one place are listed, with pattern, the group that holds the value
 #: and the least length of that value.
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -48,11 +50,13 @@ def find_secrets(
     owner_column: str = "source",
     repository_column: str = "doc_id",
     example_owners: int = 3,
+    example_repositories: int = 20,
 ) -> DataFrame:
     """Credentials of every document, with the corpus-wide ownership of their values.
 
     Each candidate value counts once per repository and owner.  With at least
-    ``example_owners`` owners it is an example, else it looks live.  Pattern
+    ``example_owners`` owners, or in at least ``example_repositories``
+    repositories of fewer owners, it is an example, else it looks live.  Pattern
     matches are always returned; a bare word of mixed letters and digits only
     if it looks live and lies in no other match.  A null owner or repository is one of its own, a null
     text is empty, and rows that share an id count as one document.
@@ -67,15 +71,15 @@ def find_secrets(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
-        F.explode_outer(F.flatten(F.array(*(_found(text, rank, *kind) for rank, kind in enumerate(kinds))))).alias("span"),
+        F.explode(F.flatten(F.array(*(_found(text, rank, *kind) for rank, kind in enumerate(kinds))))).alias("span"),
     ).withColumn("digest", F.xxhash64("span.value"))
-    candidates = rows.where("span is not null")
+    candidates = saved(rows)
     ownership = (
         candidates.groupBy("digest", "owner", "repository").agg(F.count("*").alias("places"))
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = candidates.join(ownership, "digest").withColumn("live", F.col("owners") < example_owners)
+    judged = candidates.join(ownership, "digest").withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
     span = F.struct("span.start", "span.rank", "span.kind", "span.end", "span.value", "owners", "repositories", "live")
     mixed = F.col("span.value").rlike("[0-9]") & F.col("span.value").rlike("[a-z]") & F.col("span.value").rlike("[A-Z]")
     kept = judged.where((F.col("live") & mixed) | (F.col("span.rank") < len(PATTERNS))).groupBy("id").agg(F.array_sort(F.collect_set(span)).alias("spans"))
