@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import BETWEEN_SPACES, hash_windows, hash_words, slices, text_bytes, within_rows, word_spans
+from gridlens.llm.tables import saved
 
 PLACES = "key long, hash long, at int"
 
@@ -112,8 +113,12 @@ def _kept_words(width: int):
 
 
 def _repeated(places: DataFrame) -> DataFrame:
-    """Per document the places of those windows that occur more than once in the corpus."""
-    often = places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    """Per document the places of those windows that occur more than once in the corpus.
+
+    The repeated hashes are saved before the join.  An aggregate in the join's
+    own stage would keep Spark from splitting the places of a very common window.
+    """
+    often = saved(places.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"))
     return places.join(often, "hash").groupBy("key").agg(F.collect_list("at").alias("places"))
 
 
