@@ -203,13 +203,12 @@ def export_window(da: DataFrame, capacities: DataFrame, pairs: DataFrame, now: d
     )
 
 
-def border_matrix(flows: DataFrame) -> DataFrame:
-    """Long-to-wide: one flow column per directed pair ``OUT-IN`` per time.
+def border_matrix(flows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Long-to-wide: one flow column per directed pair ``OUT-IN`` of ``pairs``, per time.
 
-    The pair list is read from the data (it is bounded by the number of
-    borders, not by rows), then a pivot with explicit values runs as one
-    aggregation.
+    Only the names of the pairs are collected, which borders bound and not
+    rows; with them the flows are read once and pivoted by one aggregation.
     """
-    pair = F.concat_ws("-", F.col("out_map_code"), F.col("in_map_code"))
-    with_pair = flows.withColumn("_pair", pair)
-    return with_pair.groupBy("ts").pivot("_pair").agg(F.avg("flow_mw"))
+    pair = F.concat_ws("-", "out_map_code", "in_map_code")
+    names = sorted(row[0] for row in pairs.select(pair).distinct().collect())
+    return flows.withColumn("_pair", pair).groupBy("ts").pivot("_pair", names).agg(F.avg("flow_mw"))

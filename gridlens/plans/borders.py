@@ -64,4 +64,5 @@ def export_window(spark: SparkSession, root: str, now: datetime = datetime(2025,
 
 
 def border_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return borders.border_matrix(Feeds(spark, root).flows)
+    f = Feeds(spark, root)
+    return borders.border_matrix(f.flows, f.raw("flow_rows"))
