@@ -20,7 +20,7 @@ from itertools import islice
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -43,22 +43,22 @@ def read_locale_csv(
     """Semicolon CSV with decimal commas, legacy encodings, preamble lines or split date and time columns.
 
     Preamble lines are skipped by reading the files as text, dropping the
-    first ``skip_lines`` lines of each file and parsing the rest with
-    ``from_csv``.  ``numeric`` columns are parsed with the German number
+    first ``skip_lines`` lines of each file and the header after them, and
+    parsing the rest with ``from_csv``.  ``numeric`` columns are parsed with the German number
     rule; blank rows are dropped; with ``date_col`` and ``time_col`` a
     ``ts`` column joins the two.
     """
     if skip_lines > 0:
-        lines = spark.read.option("encoding", encoding).text(path).withColumn("_file", F.input_file_name())
-        lines = lines.withColumn("_mid", F.monotonically_increasing_id())
-        w = Window.partitionBy("_file").orderBy("_mid")
-        body = lines.withColumn("_line", F.row_number().over(w)).where(F.col("_line") > skip_lines)
-        header = body.where(F.col("_line") == skip_lines + 1).select("_file", F.col("value").alias("_header"))
-        rows = body.where(F.col("_line") > skip_lines + 1)
+        # The first part of a file lies in one task, where its lines are numbered in a row; so no file needs sorting.
+        lines = spark.read.option("encoding", encoding).text(path).select(
+            "value", F.col("_metadata.file_path").alias("_file"), (F.col("_metadata.file_block_start") == 0).alias("_top"), F.monotonically_increasing_id().alias("_n")
+        )
+        tops = lines.where("_top").groupBy("_file").agg(F.min("_n").alias("_first"))
+        rows = lines.join(tops, "_file").where(~F.col("_top") | (F.col("_n") - F.col("_first") > skip_lines))
         if schema is None:
             raise ValueError("a schema is needed when preamble lines are skipped")
         ddl = schema if isinstance(schema, str) else schema.simpleString()
-        parsed = rows.join(header, "_file").select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
+        parsed = rows.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
     else:
         reader = spark.read.option("sep", sep).option("header", True).option("encoding", encoding)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)

@@ -26,6 +26,19 @@ def test_locale_csv_with_preamble_decimal_commas_and_blank_rows(spark, tmp_path)
     assert rows[0].ts == datetime(2026, 1, 1, 0, 15)
 
 
+def test_preambles_are_dropped_from_files_of_several_parts(spark, tmp_path):
+    for name in range(6):
+        (tmp_path / f"{name}.csv").write_text("about\n\nhour;value\n" + "".join(f"{n};{name},5\n" for n in range(name * 100)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        df = files.read_locale_csv(spark, str(tmp_path), schema="hour string, value string", skip_lines=2, numeric=["value"])
+        assert df.rdd.getNumPartitions() > 6 and "Window" not in df._jdf.queryExecution().toString()
+        rows = sorted((int(r.hour), r.value) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == sorted((n, name + 0.5) for name in range(6) for n in range(name * 100))
+
+
 def test_zip_archives_keep_matching_members_tagged(spark, tmp_path):
     for name in ("a.zip", "b.zip"):
         buf = io.BytesIO()
