@@ -114,6 +114,18 @@ def melt_periods(df: DataFrame, ids: Sequence[str], label: str = "year", value:
     return df.select(*ids, F.inline(pairs)).where(F.col(value).isNotNull())
 
 
+def melt_regions(df: DataFrame, year: str, month: str, value: str = "value") -> DataFrame:
+    """Region columns of monthly sheets to rows ``(month_start, region, value)``, dropping NULLs and rows without a valid month.
+
+    Every column but ``year`` and ``month`` is a region; blanks around the
+    names and unnamed columns go, and text that is no number becomes NULL.
+    """
+    regions = [c for c in df.columns if c not in (year, month) and c.strip()]
+    start = F.try_make_timestamp_ntz(F.col(year).try_cast("int"), F.col(month).try_cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    pairs = F.array(*[F.struct(F.lit(c.strip()).alias("region"), F.col(f"`{c}`").try_cast("double").alias(value)) for c in regions])
+    return df.select(start.alias("month_start"), F.inline(pairs)).where(F.col(value).isNotNull() & F.col("month_start").isNotNull())
+
+
 def melt_measures(df: DataFrame, period_cols: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
     """Per record: numeric fields become measures, other non-empty fields a ``k=v; ...`` dimension.
 

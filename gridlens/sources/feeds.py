@@ -101,7 +101,7 @@ def package_column(source: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", base).lower()
 
 
-def read_packages(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_packages(spark: SparkSession, path: str, schema, provenance: bool = False) -> DataFrame:
     """Typed read of tab-separated package files: headers renamed to canonical names, values cast to ``schema``.
 
     All fields are read as text first (no inference), then cast with
@@ -109,22 +109,28 @@ def read_packages(spark: SparkSession, path: str, schema) -> DataFrame:
     NaN becomes NULL.  Columns of ``schema`` absent from a file are NULL.
     Files may differ in their columns and the order of these: those with the
     same header line are read together, each group by its own names.
+
+    With ``provenance``, ``source_file`` names the file of each row and
+    ``loaded_at`` the start of the load; columns of these names are replaced.
     """
     lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id().alias("_n"))
     first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "_n").alias("header"))
     groups = [row.files for row in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()]
-    frames = [_typed_package(spark, files, schema) for files in groups or [path]]
+    frames = [_typed_package(spark, files, schema, provenance) for files in groups or [path]]
     return reduce(DataFrame.unionByName, frames)
 
 
-def _typed_package(spark: SparkSession, path: str | list[str], schema) -> DataFrame:
+def _typed_package(spark: SparkSession, path: str | list[str], schema, provenance: bool) -> DataFrame:
     """Package files that share one header line."""
     raw = spark.read.option("sep", "\t").option("header", True).option("inferSchema", False).csv(path)
     renamed = {package_column(c): c for c in raw.columns}
     cols = []
+    origin = {"source_file": F.col("_metadata.file_name"), "loaded_at": F.current_timestamp()} if provenance else {}
     for field in schema.fields:
+        if field.name in origin:
+            continue
         if field.name in renamed:
             cols.append(F.col(f"`{renamed[field.name]}`").try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return nan_to_null(raw.select(*cols))
+    return nan_to_null(raw.select(*cols, *(value.alias(name) for name, value in origin.items())))

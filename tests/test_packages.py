@@ -30,3 +30,12 @@ def test_price_package_round_trip(spark, tmp_path):
     renamed.write.option("sep", "\t").option("header", True).csv(out)
     back = read_packages(spark, out, table.schema)
     assert_same_rows(back.toPandas(), table.toPandas())
+
+
+def test_rows_name_their_file_and_load_time(spark, tmp_path):
+    (tmp_path / "2025_10.csv").write_text("AreaCode\tFlow[MW]\nA\t1.5\n")
+    (tmp_path / "2025_11.csv").write_text("Flow[MW]\tAreaCode\nn/a\tB\n2\tC\n")
+    schema = spark.createDataFrame([], "area_code string, source_file string, flow_mw double").schema
+    rows = read_packages(spark, str(tmp_path), schema, provenance=True).collect()
+    assert sorted((r.area_code, r.flow_mw, r.source_file) for r in rows) == [("A", 1.5, "2025_10.csv"), ("B", None, "2025_11.csv"), ("C", 2.0, "2025_11.csv")]
+    assert len({r.loaded_at for r in rows}) == 1 and rows[0].loaded_at is not None

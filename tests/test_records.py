@@ -3,7 +3,7 @@
 import hashlib
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from gridlens.operators import borders, reshape
 from gridlens.operators.artefacts import flag_artefacts
@@ -51,3 +51,10 @@ def test_lines_and_frozen_levels_are_flagged_but_not_nights(spark):
     # The score belongs to the middle of seven points, so three points at each end are open.
     hours = sorted(((r.start - START) // timedelta(hours=1), (r.end - START) // timedelta(hours=1), r.points) for r in found)
     assert hours == [(23, 36, 14), (63, 71, 9)]
+
+
+def test_region_columns_become_rows_with_a_month_start(spark):
+    rows = [("2025", "02", "1.5", None, "x"), ("2025", "13", "9", "9", "x"), ("2024", " 12", "-", "-3", "x")]
+    sheet = spark.createDataFrame(rows, ["Jahr", "Monat", " Brandenburg/Berlin", "Saarland ", " "])
+    found = sorted(tuple(r) for r in reshape.melt_regions(sheet, "Jahr", "Monat").collect())
+    assert found == [(date(2024, 12, 1), "Saarland", -3.0), (date(2025, 2, 1), "Brandenburg/Berlin", 1.5)]
