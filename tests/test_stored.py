@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.sources.stored import StoredTable
+from tests.test_plans import physical_plan
 
 SCHEMA = "ts timestamp, area string, value double, update_time timestamp"
 
@@ -69,3 +70,12 @@ def test_a_replaced_window_may_end_up_empty(spark, table):
     assert {m: f for m, f in files_of(table).items() if m != 202511} == {m: f for m, f in before.items() if m != 202511}
     table.merge(spark.createDataFrame([(at(11), "A", 5.0, at(9))], SCHEMA))
     assert rows_of(table.read(at(11), at(11, 30))) == [(11, 1, "A", 5.0)]
+
+
+def test_a_merge_deals_its_rows_once(spark, table, monkeypatch):
+    """The newest rows are written as they were dealt, without a second shuffle."""
+    plans, save = [], StoredTable._save
+    monkeypatch.setattr(StoredTable, "_save", lambda self, rows: (plans.append(physical_plan(rows)), save(self, rows)))
+    table.merge(spark.createDataFrame([(at(3), "A", 1.0, at(4)), (at(3), "A", 2.0, at(5)), (at(4), "B", 3.0, at(5))], SCHEMA))
+    assert [plan.count("Exchange") for plan in plans] == [1] and "InMemoryTableScan" not in plans[0]
+    assert rows_of(table.read()) == [(3, 1, "A", 2.0), (4, 1, "B", 3.0)]
