@@ -11,7 +11,7 @@ from gridlens.plans.feeds import Feeds
 def unit_operations(spark: SparkSession, root: str) -> DataFrame:
     """Monthly operating report per generation unit."""
     f = Feeds(spark, root)
-    return units.unit_operations(f.current("unit_generation", ["area_display_name", "resolution_code", "generation_mw", "installed_mw"]), f.day_ahead)
+    return units.unit_operations(f.current("unit_generation", ["area_display_name", "resolution_code", "generation_mw", "installed_mw"], by="unit_code"), f.day_ahead)
 
 
 def outage_output_check(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gridlens.plans import auction, availability, borders, forecast, gapfill, hydro, loading, market, reshape, weather
+from gridlens.plans import auction, availability, borders, forecast, gapfill, hydro, loading, market, reshape, units, weather
 
 
 def physical_plan(df) -> str:
@@ -84,3 +84,9 @@ def test_jobs_over_a_window_read_no_older_rows(spark, small_root, job):
             scans += 1
             assert re.search(r"ts#\d+ >= ", filters) and re.search(r"ts#\d+ < ", filters), filters
     assert scans
+
+
+def test_unit_readings_are_dealt_by_unit_once(spark, small_root):
+    # Newest revision and the reading before share one shuffle.
+    plan = physical_plan(units.unit_operations(spark, small_root))
+    assert "hashpartitioning(unit_code" in plan and not re.search(r"hashpartitioning\(ts#\d+, unit_code", plan)
