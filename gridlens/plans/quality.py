@@ -32,7 +32,7 @@ def energy_balance(spark: SparkSession, root: str) -> DataFrame:
 def unit_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of each area's generation the unit-level feed explains, by month."""
     f = Feeds(spark, root)
-    return quality.unit_coverage(f.current("unit_generation", ["map_code", "production_type", "generation_mw"]), f.generation_bzn)
+    return quality.unit_coverage(f.current("unit_generation", ["map_code", "production_type", "generation_mw"], by="unit_code"), f.generation_bzn)
 
 
 def revision_report(spark: SparkSession, root: str) -> DataFrame:
