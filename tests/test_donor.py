@@ -7,6 +7,7 @@ import pytest
 
 from gridlens.operators.donor import DonorOptions, fill_donor
 from gridlens.operators.gapfill import SeriesSpec
+from tests.test_plans import physical_plan
 
 SPEC = SeriesSpec("ts", ("area",), ("value",))
 T0 = datetime(2026, 1, 1)
@@ -90,3 +91,7 @@ def test_refined_donor_continues_a_trend(spark):
     plain, refined = filled(spark, values, refine=False), filled(spark, values)
     error = {name: max(abs(rows[60 + k].value - truth[k]) for k in range(4)) for name, rows in (("plain", plain), ("refined", refined))}
     assert error["refined"] < 5 < error["plain"]
+
+
+def test_the_grid_is_made_and_dealt_once(spark):
+    assert physical_plan(fill_donor(frame(spark, range(48)), SPEC, "value")).count("Exchange hashpartitioning") == 1
