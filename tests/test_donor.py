@@ -3,10 +3,12 @@
 import math
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
+from gridlens.operators import donor
 from gridlens.operators.donor import DonorOptions, fill_donor
-from gridlens.operators.gapfill import SeriesSpec
+from gridlens.operators.gapfill import SeriesSpec, regularize
 from tests.test_plans import physical_plan
 
 SPEC = SeriesSpec("ts", ("area",), ("value",))
@@ -95,3 +97,19 @@ def test_refined_donor_continues_a_trend(spark):
 
 def test_the_grid_is_made_and_dealt_once(spark):
     assert physical_plan(fill_donor(frame(spark, range(48)), SPEC, "value")).count("Exchange hashpartitioning") == 1
+
+
+def test_gaps_of_a_series_are_scored_together(monkeypatch):
+    values = [None if i % 25 == 20 else 100 + 20 * math.sin(2 * math.pi * i / 24) + i % 7 for i in range(24 * 30)]
+    n, calls, similarity = len(values), [], donor._window_similarity
+    monkeypatch.setattr(donor, "_window_similarity", lambda g, d: (calls.append(1), similarity(g, d))[1])
+    grid = {"value": pa.array(values, pa.float64()), "_pos": range(n), "_bsize": [4 * 672] * n, "_block": [0] * n, "_t0": [0] * n, "_step": [3_600_000_000] * n}
+    out = donor._block_filler("value", DonorOptions(), ["value", "filled"])(pa.table({name: pa.array(column) for name, column in grid.items()}))
+    assert sum(out["filled"].to_pylist()) == values.count(None) == 28 and out["value"].null_count == 0 and len(calls) == 2
+
+
+def test_the_grid_is_sorted_once_and_keeps_one_row_of_a_time(spark):
+    rows = frame(spark, [1, 2, None, 4]).union(frame(spark, [None, 7, 3]))
+    grid = regularize(rows, SPEC)
+    assert physical_plan(grid).count("Sort [") == 1
+    assert [r.value for r in grid.orderBy("ts").collect()] == [1, 7, 3, 4]
