@@ -79,3 +79,13 @@ def test_a_merge_deals_its_rows_once(spark, table, monkeypatch):
     table.merge(spark.createDataFrame([(at(3), "A", 1.0, at(4)), (at(3), "A", 2.0, at(5)), (at(4), "B", 3.0, at(5))], SCHEMA))
     assert [plan.count("Exchange") for plan in plans] == [1] and "InMemoryTableScan" not in plans[0]
     assert rows_of(table.read()) == [(3, 1, "A", 2.0), (4, 1, "B", 3.0)]
+
+
+def test_a_merge_sorts_by_a_number_first(spark, table, monkeypatch):
+    """Comparing months and text for every pair of rows would take most of the time."""
+    plans, save = [], StoredTable._save
+    monkeypatch.setattr(StoredTable, "_save", lambda self, rows: (plans.append(physical_plan(rows)), save(self, rows)))
+    rows = [(at(3, day), area, float(day), at(4, day)) for day in (1, 2) for area in ("A", "B", None)] + [(None, "A", 9.0, at(4)), (at(3), "A", 5.0, at(5))]
+    table.merge(spark.createDataFrame(rows, SCHEMA))
+    assert "Sort [_place" in plans[0] and table.read().count() == 7
+    assert table.read(at(3), at(3)).where("area = 'A'").first().value == 5.0
