@@ -17,7 +17,7 @@ from gridlens.operators.fill_jobs import FillTable, read_metrics, read_runs, run
 from gridlens.operators.gapfill import SeriesSpec
 from gridlens.plans import availability
 from gridlens.plans import gapfill as gapfill_plans
-from gridlens.plans.feeds import Feeds
+from gridlens.plans.feeds import Feeds, dealt
 from gridlens.session import checkpoint_dir, work_folder
 from gridlens.sources.stored import read_or_empty
 from gridlens.streaming.packages import start_package_stream
@@ -67,15 +67,22 @@ def read_steps(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _fill_tables(f: Feeds, store: str) -> list[FillTable]:
-    """The tables of the scheduled fill: generation per type, total load, unit output."""
+    """The tables of the scheduled fill: generation per type, total load, unit output.
 
-    def zones(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("area_type_code") == "BZN")
+    Their rows are dealt by series to as many tasks as they need.
+    """
+
+    def table(name: str, feed: str, spec: SeriesSpec, zones: bool = True) -> FillTable:
+        def prepare(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.col("area_type_code") == "BZN") if zones else rows
+            return dealt(rows, rows.count(), *spec.keys)
+
+        return FillTable(name, f.stored(feed, store), spec, spec.values[0], prepare)
 
     return [
-        FillTable("generation", f.stored("generation_rows", store), gapfill_plans.GENERATION_MW, "generation_mw", zones),
-        FillTable("load", f.stored("load_rows", store), SeriesSpec("ts", ("map_code", "dataset"), ("load_mw",)), "load_mw", zones),
-        FillTable("unit_generation", f.stored("unit_generation", store), SeriesSpec("ts", ("unit_code",), ("generation_mw",)), "generation_mw", lambda rows: rows),
+        table("generation", "generation_rows", gapfill_plans.GENERATION_MW),
+        table("load", "load_rows", SeriesSpec("ts", ("map_code", "dataset"), ("load_mw",))),
+        table("unit_generation", "unit_generation", SeriesSpec("ts", ("unit_code",), ("generation_mw",)), zones=False),
     ]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gridlens.operators import gapfill
 from gridlens.operators.fill_jobs import FillTable, fills_of, read_metrics, read_runs, run_fill_job
 from gridlens.operators.gapfill import SeriesSpec
+from gridlens.plans import feeds, jobs
 from gridlens.plans import gapfill as plans
-from gridlens.plans import jobs
 from gridlens.sources.stored import StoredTable
 
 START, SPEC = datetime(2025, 3, 1), SeriesSpec("ts", ("unit",), ("mw",))
@@ -88,3 +88,18 @@ def test_the_benchmark_agrees_with_the_scored_holdout(spark):
         assert (series, compared, unfilled) == (row.series, 6 * row.series, 0) and math.isclose(mae, row.mae, abs_tol=1e-9) and math.isclose(most, row.most, abs_tol=1e-9)
     for (production, fault, method), figures in found.items():
         assert figures[:3] == found[production, "value_gap", method][:3] and all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(figures[3:], found[production, "value_gap", method][3:]))
+
+
+def test_the_fill_deals_a_large_table_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 2)
+    rows = spark.createDataFrame([(START, f"U{i}", 1.0) for i in range(60)], "ts timestamp, unit_code string, generation_mw double")
+    units = jobs._fill_tables(feeds.Feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")), str(tmp_path))[2]
+    assert units.prepare(rows).rdd.getNumPartitions() == 30 and units.prepare(rows).count() == 60
+
+
+def test_anchors_skip_nulls_and_end_at_the_longest_gap(spark):
+    grid = spark.range(40).selectExpr("timestamp_seconds(id * 3600) ts", "'U' unit", "id _pos", "true _regular", "if(id in (0, 5, 30, 39), double(id), null) mw")
+    rows = gapfill.linear_fill_column(grid, SPEC, "mw", 8)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert [r._pos for r in rows.where("_filled_mw and abs(mw - _pos) < 1e-9").orderBy("_pos").collect()] == [1, 2, 3, 4, *range(31, 39)]
+    assert "RowFrame, -8" not in plan and "RowFrame, currentrow$(), 8" not in plan
